@@ -50,7 +50,22 @@ def tokenize(c: Column | str) -> Column:
 
 @lru_cache(maxsize=8)
 def stop_words(language: str = "russian") -> tuple[str, ...]:
-    """Spark's built-in stop-word list for a language (the Snowball lists)."""
+    """Spark's built-in stop-word list for a language (the Snowball lists).
+
+    The list is read from the resource file that ships inside Spark's MLlib
+    jar, so no running JVM is needed; a running session is the fallback.
+    """
+    import glob
+    import os
+    import zipfile
+
+    import pyspark
+
+    resource = f"org/apache/spark/ml/feature/stopwords/{language}.txt"
+    for jar in sorted(glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))):
+        with zipfile.ZipFile(jar) as z:
+            if resource in z.namelist():
+                return tuple(w for w in z.read(resource).decode("utf-8").split("\n") if w.strip())
     from pyspark.ml.feature import StopWordsRemover
 
     return tuple(StopWordsRemover.loadDefaultStopWords(language))

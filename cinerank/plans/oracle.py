@@ -1,17 +1,16 @@
 """Reference SQL for queries whose result SQL can state exactly.
 
-Each ``sql/<query>.sql`` file computes a query's result in DuckDB's dialect
-over the input tables registered as views under their own names.  Tests run
-the query on Spark and the SQL on DuckDB and compare the rows.
+The statements live in :mod:`cinerank.plans.reference_sql`; each computes a
+query's result in DuckDB's dialect over the input tables registered as views
+under their own names.  Tests run the query on Spark and the SQL on DuckDB and
+compare the rows.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
+from cinerank.plans.reference_sql import ORACLES
 
 
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL text."""
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
+    return dict(ORACLES)
