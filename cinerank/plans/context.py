@@ -78,9 +78,20 @@ class Catalog:
     def keywords(self) -> tuple[DataFrame, DataFrame]:
         return cat.normalize_keywords(self["movie_keywords"], self.movie_ids)
 
+    @cached_property
+    def credit_elements(self) -> DataFrame:
+        """Every kept credit element with its person fields, written once.
+
+        Cast, crew, the person table, leading actors and directors all start
+        from these rows, so the payload choice runs once per job.
+        """
+        kept = cr.keep_credit_payloads(self["movie_credits"], self.movie_ids)
+        return self._reused(cr.credit_rows(kept))
+
     @cached_property
     def credits(self) -> tuple[DataFrame, DataFrame]:
-        return cr.normalize_credits(self["movie_credits"], self.movie_ids)
+        rows = self.credit_elements
+        return (rows.select("movie_id", "credit", "position", "person_id", "role"), cr.person_table(rows))
 
     @property
     def credit_rows(self) -> DataFrame:
@@ -90,6 +101,12 @@ class Catalog:
     def person(self) -> DataFrame:
         return self.credits[1]
 
+    @cached_property
+    def compact_ids(self) -> bool:
+        """True when every catalog id lies in [0, 2**43), so ids pack into longs."""
+        row = self.movie_ids.agg(F.min("movie_id").alias("lo"), F.max("movie_id").alias("hi")).first()
+        return row["lo"] is None or (row["lo"] >= 0 and row["hi"] < (1 << 43))
+
     @cached_property
     def top_cast(self) -> DataFrame:
         return cr.top_cast_per_movie(self.credit_rows, self.person)
@@ -113,9 +130,20 @@ class Catalog:
                                      keyword_field="name")
 
     # Text features: content model (unigrams), search model (bigrams).
+    def _spread(self, docs_df: DataFrame) -> DataFrame:
+        """Spread documents over the cluster before the per-row text work.
+
+        Documents come out of joins whose partition count adaptive execution
+        sizes by bytes; tokenizing is costly per byte, so the documents are
+        hash-partitioned by movie over at least every core.
+        """
+        sc = self.spark.sparkContext
+        n = max(sc.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return docs_df.repartition(n, "movie_id")
+
     @cached_property
     def content_terms(self) -> DataFrame:
-        return tx.term_arrays(self.content_documents, 1, self.words)
+        return tx.term_arrays(self._spread(self.content_documents), 1, self.words)
 
     @cached_property
     def content_tf(self) -> DataFrame:
@@ -144,7 +172,7 @@ class Catalog:
 
     @cached_property
     def search_terms(self) -> DataFrame:
-        return tx.term_arrays(self.search_documents, 2, self.words)
+        return tx.term_arrays(self._spread(self.search_documents), 2, self.words)
 
     @cached_property
     def search_tf(self) -> DataFrame:
@@ -205,6 +233,7 @@ class Catalog:
         other = Catalog(self.spark, tables=tables, stop_word_list=self.words,
                         materialize=self.materialize)
         for name in ("clean", "movies", "movie_ids", "genres", "companies", "keywords", "credits",
+                     "credit_elements", "compact_ids",
                      "top_cast", "directors", "content_documents", "search_documents",
                      "content_terms", "content_tf", "content_idf", "content_vectors",
                      "hashed_content_tf", "hashed_content_idf", "hashed_content_vectors",

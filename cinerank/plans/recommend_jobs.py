@@ -63,7 +63,7 @@ def recommend(c: Catalog, as_of: dt.date, users: DataFrame | None = None, space:
     seed_edges = c.edges_from(seeds, space)
     dislike_edges = c.edges_from(dislikes, space) if dislike_mode == "similar" else None
     return recommend_op(seeds, dislikes, seed_edges, dislike_mode=dislike_mode,
-                        dislike_edges=dislike_edges)
+                        dislike_edges=dislike_edges, compact_ids=c.compact_ids)
 
 
 def recommend_for_users(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -97,7 +97,7 @@ def record_user_runs(spark: SparkSession, c: Catalog, store: str, run_id: int, a
     """
     users = ia.active_users(c["viewers"], as_of)
     seeds, dislikes = _inputs(c, as_of, users)
-    recs = recommend_op(seeds, dislikes, c.edges_from(seeds))
+    recs = recommend_op(seeds, dislikes, c.edges_from(seeds), compact_ids=c.compact_ids)
     inputs = ia.run_inputs(seeds, dislikes).select(
         "user_id", F.lit("input").alias("role"), "movie_id",
         F.lit(None).cast("long").alias("seed_id"), F.lit(None).cast("double").alias("cos_sim"))
