@@ -26,12 +26,13 @@ HOT_TERM_BLOCK = 4096
 def cosine_between(left: DataFrame, right: DataFrame, left_id: str = "movie_id",
                    right_id: str = "other_id", term_col: str = "term",
                    block: int = HOT_TERM_BLOCK, exclude_self: bool = False,
-                   left_src: str = "movie_id", right_src: str = "movie_id") -> DataFrame:
+                   left_src: str = "movie_id", right_src: str = "movie_id",
+                   lower_half: bool = False) -> DataFrame:
     """(left_id, right_id, cos_sim) for every pair sharing a term, cos_sim > 0.
 
     ``left`` and ``right`` are postings ``(id, term, weight)`` whose id columns
     are ``left_src`` and ``right_src``; the output names them ``left_id`` and
-    ``right_id``.
+    ``right_id``.  ``lower_half`` keeps only pairs whose left id is smaller.
     """
     lp = left.select(F.col(left_src).alias("_l"), F.col(term_col).alias("_t"),
                      F.col("weight").alias("_lw"))
@@ -47,7 +48,9 @@ def cosine_between(left: DataFrame, right: DataFrame, left_id: str = "movie_id",
           .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ns") - 1)))
           .drop("_ns"))
     pairs = lp.join(rp, ["_t", "_salt"], "inner")
-    if exclude_self:
+    if lower_half:
+        pairs = pairs.filter(F.col("_l") < F.col("_r"))
+    elif exclude_self:
         pairs = pairs.filter(F.col("_l") != F.col("_r"))
     return (pairs.groupBy("_l", "_r").agg(F.sum(F.col("_lw") * F.col("_rw")).alias("cos_sim"))
             .filter(F.col("cos_sim") > 0)
@@ -55,9 +58,14 @@ def cosine_between(left: DataFrame, right: DataFrame, left_id: str = "movie_id",
 
 
 def cosine_within(vectors: DataFrame, term_col: str = "term", block: int = HOT_TERM_BLOCK) -> DataFrame:
-    """All ordered pairs of distinct documents with positive cosine, both directions."""
-    return cosine_between(vectors, vectors, "movie_id", "other_id", term_col, block,
-                          exclude_self=True)
+    """All ordered pairs of distinct documents with positive cosine, both directions.
+
+    Cosine is symmetric, so only pairs with the smaller id on the left are
+    scored (half the products of a full self-join) and then mirrored.
+    """
+    half = cosine_between(vectors, vectors, "movie_id", "other_id", term_col, block, lower_half=True)
+    mirrored = half.select(F.col("other_id").alias("movie_id"), F.col("movie_id").alias("other_id"), "cos_sim")
+    return half.unionByName(mirrored)
 
 
 def cosine_from(sources: DataFrame, vectors: DataFrame, source_col: str = "movie_id",
