@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import interactions as ia
-from cinerank.operators.history import latest_nonempty_run_per_user, record_run
+from cinerank.operators.history import latest_nonempty_run_per_user, read_runs, record_run
 from cinerank.operators.recommend import recommend_for_users as recommend_op
 from cinerank.plans.context import Catalog
 from cinerank.schemas import LIST_NAMES
@@ -112,7 +112,7 @@ def record_user_runs(spark: SparkSession, c: Catalog, store: str, run_id: int, a
                            F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
                            .alias("datetime_added"))
     record_run(all_rows, headers, store)
-    return spark.read.parquet(f"{store}/results").filter(F.col("run_id") == run_id).select(
+    return read_runs(spark, store, "results").filter(F.col("run_id") == run_id).select(
         "run_id", "user_id", "role", "movie_id", "seed_id", "cos_sim")
 
 
@@ -124,8 +124,8 @@ def recommend_active_users_job(spark: SparkSession, root: str, run_id: int = 1,
 
 def latest_user_runs(spark: SparkSession, store: str) -> DataFrame:
     """Per user, the result movies of the newest non-empty run among their five latest."""
-    headers = spark.read.parquet(f"{store}/headers")
-    rows = spark.read.parquet(f"{store}/results")
+    headers = read_runs(spark, store, "headers")
+    rows = read_runs(spark, store, "results")
     results = rows.filter(F.col("role") == "result")
     runs = latest_nonempty_run_per_user(headers, results)
     return results.join(runs, ["user_id", "run_id"], "inner").select("user_id", "run_id", "movie_id", "cos_sim")
