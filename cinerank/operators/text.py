@@ -65,12 +65,11 @@ def idf_weights(counts: DataFrame, n_docs: DataFrame, term_col: str = "term",
                 min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """(term, df, idf): idf = ln((N+1)/(df+1)) when df >= min_doc_freq, else 0.
 
-    ``n_docs`` is a one-row frame ``(n_docs)``; its single row is broadcast.
+    ``n_docs`` is a one-row frame ``(n_docs)``; it enters as a scalar subquery.
     """
     df = counts.groupBy(term_col).agg(F.count(F.lit(1)).alias("df"))
-    n = F.col("n_docs").cast("double")
-    return (df.crossJoin(F.broadcast(n_docs))
-            .select(term_col, F.col("df").cast("long").alias("df"),
+    n = n_docs.select("n_docs").scalar().cast("double")
+    return (df.select(term_col, F.col("df").cast("long").alias("df"),
                     F.when(F.col("df") >= min_doc_freq,
                            F.log((n + 1.0) / (F.col("df") + 1.0))).otherwise(F.lit(0.0))
                     .alias("idf")))
