@@ -284,8 +284,12 @@ SELECT DISTINCT user_id, movie_id FROM (SELECT * FROM seeds UNION ALL SELECT * F
 WHERE user_id IN (SELECT user_id FROM active)"""
 
 
-def _recommend_sql(active_only: bool) -> str:
+def _recommend_sql(active_only: bool, similar: bool = False) -> str:
     users = "WHERE s.user_id IN (SELECT user_id FROM active)" if active_only else ""
+    close = """
+  AND NOT EXISTS (SELECT 1 FROM recent_dislikes d JOIN edges e ON e.movie_id = d.movie_id
+                  WHERE d.user_id = c.user_id AND e.other_id = c.movie_id AND round(e.cos_sim, 6) > 0.1)""" \
+        if similar else ""
     return "WITH " + CREDITS_CTE + TOKENS_CTE + "," + RECENT_CTE + f""",
 pairs AS (
   SELECT s.user_id, s.movie_id AS seed_id, e.other_id AS movie_id, e.cos_sim
@@ -306,11 +310,12 @@ cut AS (
     FROM best) WHERE k <= 10
 )
 SELECT c.user_id, c.movie_id, c.seed_id, c.cos_sim FROM cut c
-WHERE NOT EXISTS (SELECT 1 FROM recent_dislikes d WHERE d.user_id = c.user_id AND d.movie_id = c.movie_id)"""
+WHERE NOT EXISTS (SELECT 1 FROM recent_dislikes d WHERE d.user_id = c.user_id AND d.movie_id = c.movie_id)""" + close
 
 
 RECOMMEND_FOR_USERS_SQL = _recommend_sql(False)
 RECOMMEND_ACTIVE_USERS_SQL = _recommend_sql(True)
+RECOMMEND_ACTIVE_USERS_SIMILAR_SQL = _recommend_sql(True, similar=True)
 
 USERS_EXIST_SQL = """
 SELECT DISTINCT l.user_id, l.user_id IN (SELECT id FROM viewers) AS known
@@ -448,6 +453,127 @@ best AS (
 )
 SELECT l.line_no, b.id AS movie_id FROM lines l LEFT JOIN best b USING (line_no)"""
 
+
+SEARCH_TOKENS_CTE = f""",
+search_docs AS (
+  SELECT d.movie_id,
+         concat_ws(' ', d.text, nullif(array_to_string((SELECT list(b.keyword_id::VARCHAR ORDER BY b.keyword_id)
+                                                        FROM keyword_movie b WHERE b.movie_id = d.movie_id), ' '),
+                                       '')) AS text
+  FROM content_docs d
+),
+search_tokens AS (
+  SELECT movie_id,
+         list_filter(string_split_regex(lower(text), '[ \\t\\n\\x0B\\f\\r]+'),
+                     lambda t: t <> '' AND NOT list_contains({STOP_WORDS_SQL}, t)) AS tokens
+  FROM search_docs
+),
+bigram_rows AS (
+  SELECT s.movie_id, r.pos::INTEGER AS position, s.tokens[r.pos] || ' ' || s.tokens[r.pos + 1] AS term
+  FROM search_tokens s, range(1, len(s.tokens)) r(pos)
+),
+search_tf AS (SELECT movie_id, term, count(*) AS tf FROM bigram_rows GROUP BY movie_id, term),
+search_n AS (SELECT count(*) AS n FROM search_docs),
+search_idf AS (
+  SELECT term, count(*) AS df,
+         CASE WHEN count(*) >= 5 THEN ln((search_n.n + 1.0) / (count(*) + 1.0)) ELSE 0.0 END AS idf
+  FROM search_tf, search_n GROUP BY term, search_n.n
+),
+search_x AS (
+  SELECT t.movie_id, t.term, t.tf * i.idf AS x FROM search_tf t JOIN search_idf i USING (term)
+  WHERE t.tf * i.idf > 0
+),
+search_vectors AS (
+  SELECT movie_id, term, x / sqrt(sum(x * x) OVER (PARTITION BY movie_id)) AS weight FROM search_x
+)"""
+
+SEARCH_NGRAMS_SQL = "WITH " + CREDITS_CTE + KEYWORDS_CTE + SEARCH_TOKENS_CTE + "\nSELECT * FROM bigram_rows"
+SEARCH_VECTORS_SQL = "WITH " + CREDITS_CTE + KEYWORDS_CTE + SEARCH_TOKENS_CTE + "\nSELECT * FROM search_vectors"
+
+DIMENSIONS_CTE = """,
+genre_elems AS (
+  SELECT e.id AS dim_id, e.name AS name FROM clean c, unnest(c.genres) AS u(e)
+  WHERE e IS NOT NULL AND e.id IS NOT NULL
+),
+genre AS (
+  SELECT dim_id AS id, name FROM (
+    SELECT dim_id, name, row_number() OVER (PARTITION BY dim_id ORDER BY count(*) DESC, name ASC NULLS LAST) AS rn
+    FROM genre_elems GROUP BY dim_id, name) WHERE rn = 1
+),
+company_elems AS (
+  SELECT e.id AS dim_id, e.name AS name FROM clean c, unnest(c.production_companies) AS u(e)
+  WHERE e IS NOT NULL AND e.id IS NOT NULL
+),
+company AS (
+  SELECT dim_id AS id, name FROM (
+    SELECT dim_id, name, row_number() OVER (PARTITION BY dim_id ORDER BY count(*) DESC, name ASC NULLS LAST) AS rn
+    FROM company_elems GROUP BY dim_id, name) WHERE rn = 1
+)"""
+
+
+def _finding(table: str, key: str, column: str, rule: str, severity: str, cond: str, source: str) -> str:
+    return (f"SELECT '{table}' AS \"table\", {key} AS row_key, '{column}' AS \"column\", '{rule}' AS rule, "
+            f"'{severity}' AS severity FROM {source} WHERE {cond}")
+
+
+_CHECKS = []
+for _c in ("title", "release_date", "runtime", "popularity", "vote_average", "vote_count"):
+    _CHECKS.append(_finding("movie", "id::VARCHAR", _c, "not_null", "error", f"{_c} IS NULL", "movie"))
+for _c in ("runtime", "popularity", "vote_average", "vote_count"):
+    _CHECKS.append(_finding("movie", "id::VARCHAR", _c, "negative", "error", f"{_c} < 0", "movie"))
+_CHECKS += [
+    _finding("person", "id::VARCHAR", "name", "not_null", "error", "name IS NULL", "person"),
+    _finding("person", "id::VARCHAR", "popularity", "not_null", "error", "popularity IS NULL", "person"),
+    _finding("person", "id::VARCHAR", "popularity", "negative", "error", "popularity < 0", "person"),
+    _finding("person", "id::VARCHAR", "name", "too_long", "warning", "length(name) > 64", "person"),
+    _finding("person", "id::VARCHAR", "known_for_department", "too_long", "warning",
+             "length(known_for_department) > 64", "person"),
+    _finding("cast", "movie_id::VARCHAR || '|' || position::VARCHAR", "character", "too_long", "warning",
+             "credit = 'cast' AND length(role) > 64", "credit_elems"),
+    _finding("crew", "movie_id::VARCHAR || '|' || position::VARCHAR", "job", "too_long", "warning",
+             "credit = 'crew' AND length(role) > 64", "credit_elems"),
+    _finding("keyword", "id::VARCHAR", "name", "too_long", "warning", "length(name) > 64", "keyword"),
+    _finding("genre", "id::VARCHAR", "name", "too_long", "warning", "length(name) > 64", "genre"),
+    _finding("company", "id::VARCHAR", "name", "too_long", "warning", "length(name) > 64", "company"),
+    _finding("ratings", "user_id::VARCHAR || '|' || movie_id::VARCHAR", "rating", "enum", "error",
+             "rating IS NULL OR rating NOT BETWEEN 1 AND 10", "ratings"),
+    _finding("reviews", "user_id::VARCHAR || '|' || movie_id::VARCHAR", "type_review", "enum", "error",
+             "type_review IS NULL OR type_review NOT IN ('positive', 'neutral', 'negative')", "reviews"),
+]
+CHECK_VALUES_SQL = "WITH " + CREDITS_CTE + KEYWORDS_CTE + DIMENSIONS_CTE + "\n" + "\nUNION ALL\n".join(_CHECKS)
+
+ADD_INTERACTIONS_SQL = "WITH " + CATALOG_CTE + """,
+adds AS (SELECT DISTINCT * FROM list_changes WHERE action = 'add'),
+snap AS (
+  SELECT 'watched' AS list_name, user_id, movie_id FROM watched
+  UNION ALL SELECT 'watchlist', user_id, movie_id FROM watchlist
+  UNION ALL SELECT 'dislikes', user_id, movie_id FROM dislikes
+  UNION ALL SELECT 'ratings', user_id, movie_id FROM ratings
+  UNION ALL SELECT 'reviews', user_id, movie_id FROM reviews
+),
+checked AS (
+  SELECT a.change_id, a.list_name, a.user_id, a.movie_id,
+         CASE
+           WHEN a.list_name IS NULL OR a.list_name NOT IN ('watched', 'watchlist', 'dislikes', 'ratings', 'reviews')
+             THEN 'invalid'
+           WHEN a.list_name = 'ratings' AND (a.rating IS NULL OR a.rating NOT BETWEEN 1 AND 10) THEN 'invalid'
+           WHEN a.list_name = 'reviews' AND (a.title IS NULL OR a.review IS NULL OR a.type_review IS NULL
+                OR a.type_review NOT IN ('Положительный', 'Нейтральный', 'Отрицательный')) THEN 'invalid'
+           WHEN a.user_id NOT IN (SELECT id FROM viewers WHERE id IS NOT NULL) THEN 'unknown_user'
+           WHEN a.movie_id IS NULL OR a.movie_id NOT IN (SELECT id FROM clean) THEN 'unknown_movie'
+         END AS pre
+  FROM adds a
+),
+valid AS (
+  SELECT c.*, row_number() OVER (PARTITION BY list_name, user_id, movie_id ORDER BY change_id) AS nth,
+         EXISTS (SELECT 1 FROM snap s WHERE s.list_name = c.list_name AND s.user_id = c.user_id
+                 AND s.movie_id = c.movie_id) AS present
+  FROM checked c WHERE pre IS NULL
+)
+SELECT change_id, list_name, pre AS outcome FROM checked WHERE pre IS NOT NULL
+UNION ALL
+SELECT change_id, list_name, CASE WHEN present OR nth > 1 THEN 'exists' ELSE 'accepted' END FROM valid"""
+
 # Query name to reference SQL.
 ORACLES = {
     "language_stats": LANGUAGE_STATS_SQL,
@@ -490,4 +616,9 @@ ORACLES = {
     "register_users": REGISTER_USERS_SQL,
     "delete_interactions": DELETE_INTERACTIONS_SQL,
     "resolve_title_ids": RESOLVE_TITLE_IDS_SQL,
+    "recommend_active_users_similar": RECOMMEND_ACTIVE_USERS_SIMILAR_SQL,
+    "search_ngrams": SEARCH_NGRAMS_SQL,
+    "search_vectors": SEARCH_VECTORS_SQL,
+    "check_values": CHECK_VALUES_SQL,
+    "add_interactions": ADD_INTERACTIONS_SQL,
 }
