@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.text import search_key
-from cinerank.operators.ordering import global_row_number, page_of
+from cinerank.operators.ordering import global_row_number, keyed_row_number, page_of
 from cinerank.schemas import LIST_NAMES
 
 PAGE_SIZE = 10
@@ -95,7 +95,11 @@ def search_by_title(requests: DataFrame, movies: DataFrame, page_size: int = PAG
 
 def user_list_pages(lists: dict[str, DataFrame], movie_ids: DataFrame,
                     page_size: int = PAGE_SIZE) -> DataFrame:
-    """Every user's five lists of catalog movies in display order, numbered and paged."""
+    """Every user's five lists of catalog movies in display order, numbered and paged.
+
+    Entries are ordered by (datetime_added, movie_id); movies outside the
+    catalog are left out and take no position.
+    """
     parts = []
     for name in LIST_NAMES:
         df = lists[name].join(movie_ids, "movie_id", "left_semi")
@@ -107,8 +111,10 @@ def user_list_pages(lists: dict[str, DataFrame], movie_ids: DataFrame,
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    w = Window.partitionBy("user_id", "list_name").orderBy("datetime_added", "movie_id")
-    numbered = rows.withColumn("position", F.row_number().over(w).cast("int"))
+    # Numbered per day segment plus the counts of earlier days, so one very
+    # active user is spread over many tasks.
+    numbered = keyed_row_number(rows, ["user_id", "list_name"], ["datetime_added", "movie_id"],
+                                F.to_date("datetime_added"))
     return numbered.select("user_id", "list_name", "position",
                            page_of(F.col("position"), page_size).alias("page"),
                            "movie_id", "datetime_added", "rating", "title", "type_review", "review")

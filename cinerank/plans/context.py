@@ -271,10 +271,3 @@ class _Overlay(dict):
     def __missing__(self, name):
         return self.base[name]
 
-
-def no_rows(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)

@@ -37,6 +37,7 @@ def test_json_array_writes_empty_objects_for_null_rows(spark, scratch):
 
 
 def test_csv_round_trip(spark, scratch):
+    # Made-up rows with a quote, a comma, a line break and empty text.
     rows = [(1, 'He said "hi", then left', None, "line\nbreak", None, "en", dt.date(2024, 1, 2), 90, 1.5, 6.0, 10),
             (2, "", "tag", "o", "/p.jpg", None, None, None, None, None, None)]
     df = spark.createDataFrame(rows, MOVIE)

@@ -112,3 +112,21 @@ def test_lemmatize_replaces_known_forms(spark):
     lemmas = spark.createDataFrame([("фильмы", "фильм"), ("котов", "кот")], "form string, lemma string")
     got = {r["movie_id"]: r["tokens"] for r in tx.lemmatize_tokens(tokens, lemmas).collect()}
     assert got == {1: ["фильм", "про", "кот"], 2: []}
+
+
+def test_salted_hot_terms_give_the_same_cosines(spark):
+    from cinerank.operators.similarity import cosine_from, cosine_within
+
+    docs = spark.createDataFrame([(i, f"common w{i % 4} x{i % 3} y{i % 7}") for i in range(40)],
+                                 "movie_id long, text string")
+    _, vectors = tx.corpus_vectors(docs, words=(), min_doc_freq=1)
+    plain = {(r["movie_id"], r["other_id"]): r["cos_sim"] for r in cosine_within(vectors).collect()}
+    salted = {(r["movie_id"], r["other_id"]): r["cos_sim"] for r in cosine_within(vectors, block=3).collect()}
+    assert plain.keys() == salted.keys() and plain
+    assert all(math.isclose(plain[k], salted[k], rel_tol=1e-12) for k in plain)
+    assert all(plain[(a, b)] == plain[(b, a)] for a, b in plain)
+    sources = spark.createDataFrame([(1,), (5,)], "movie_id long")
+    part = {(r["movie_id"], r["other_id"]): r["cos_sim"] for r in cosine_from(sources, vectors, block=3).collect()}
+    assert part == {k: v for k, v in plain.items() if k[0] in (1, 5)} or all(
+        math.isclose(part[k], plain[k], rel_tol=1e-12) for k in part)
+    assert set(part) == {k for k in plain if k[0] in (1, 5)}
