@@ -147,7 +147,8 @@ class Catalog:
 
     @cached_property
     def content_tf(self) -> DataFrame:
-        return tx.term_counts(self.content_terms)
+        # Term counts feed both the idf table and the vectors: written once.
+        return self._reused(tx.term_counts(self.content_terms))
 
     @cached_property
     def content_idf(self) -> DataFrame:
@@ -159,7 +160,7 @@ class Catalog:
 
     @cached_property
     def hashed_content_tf(self) -> DataFrame:
-        return tx.hashed_bucket_counts(self.content_terms)
+        return self._reused(tx.hashed_bucket_counts(self.content_terms))
 
     @cached_property
     def hashed_content_idf(self) -> DataFrame:
@@ -176,11 +177,12 @@ class Catalog:
 
     @cached_property
     def search_tf(self) -> DataFrame:
-        return tx.term_counts(self.search_terms)
+        # Term counts feed both the idf table and the vectors: written once.
+        return self._reused(tx.term_counts(self.search_terms))
 
     @cached_property
     def search_idf(self) -> DataFrame:
-        return self._reused(tx.idf_weights(self.search_tf, tx.document_count(self.search_documents)))
+        return tx.idf_weights(self.search_tf, tx.document_count(self.search_documents))
 
     @cached_property
     def search_vectors(self) -> DataFrame:
@@ -188,12 +190,11 @@ class Catalog:
 
     @cached_property
     def hashed_search_tf(self) -> DataFrame:
-        return tx.hashed_bucket_counts(self.search_terms)
+        return self._reused(tx.hashed_bucket_counts(self.search_terms))
 
     @cached_property
     def hashed_search_idf(self) -> DataFrame:
-        return self._reused(tx.idf_weights(self.hashed_search_tf,
-                                           tx.document_count(self.search_documents), "bucket"))
+        return tx.idf_weights(self.hashed_search_tf, tx.document_count(self.search_documents), "bucket")
 
     @cached_property
     def hashed_search_vectors(self) -> DataFrame:
