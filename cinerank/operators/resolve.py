@@ -36,7 +36,8 @@ def resolve_titles(lines: DataFrame, details: DataFrame) -> DataFrame:
                       F.year("release_date").alias("release_year"), "popularity"))
     per_movie = (movies.groupBy("key", "id", "release_year")
                  .agg(F.max("popularity").alias("pop_in_year")))
-    popularity = movies.groupBy("id").agg(F.max("popularity").alias("popularity"))
+    popularity = (details.filter(F.col("id").isNotNull()).groupBy("id")
+                  .agg(F.max("popularity").alias("popularity")))
     candidates = (wanted.filter(F.col("key").isNotNull())
                   .join(per_movie.drop("pop_in_year"), "key", "inner")
                   .withColumn("tier", F.when(F.col("year").isNull(), F.lit(1))

@@ -211,11 +211,20 @@ def publish_catalog(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def export_movies_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The catalog's movie table, written as CSV with a header and read back."""
+    """The catalog's movie table, unchanged, after writing it as CSV with a header.
+
+    The files read back with :func:`read_movies_csv` give the same rows, except
+    that empty strings come back as nulls.
+    """
     out_dir = out_dir or new_run_dir(spark, "export-movies")
     movies = Catalog(spark, root).movies
     sink_csv(movies, f"{out_dir}/movies_csv", mode="overwrite")
-    return scan_csv(spark, f"{out_dir}/movies_csv", schema=MOVIE, null_value="")
+    return movies
+
+
+def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a movie table exported by :func:`export_movies_csv`."""
+    return scan_csv(spark, path, schema=MOVIE, null_value="")
 
 
 def export_payload_json(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -124,3 +124,24 @@ def test_record_run_writes_results_before_headers(spark, scratch):
                 for f in fs if f.endswith(".parquet")]
 
     assert max(times(f"{scratch}/r/results")) <= min(times(f"{scratch}/r/headers"))
+
+
+def test_exported_movie_csv_reads_back(spark, sf_small, scratch):
+    movies = catalog_jobs.export_movies_csv(spark, sf_small, f"{scratch}/exp")
+    back = catalog_jobs.read_movies_csv(spark, f"{scratch}/exp/movies_csv")
+    cols = movies.columns
+    want = sorted((tuple(None if v == "" else v for v in r) for r in movies.collect()), key=repr)
+    assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == want
+
+
+def test_saved_text_models_are_reused(spark, sf_small, scratch):
+    from cinerank.plans import text_jobs
+
+    first = text_jobs.fit_text_models(spark, sf_small, f"{scratch}/models")
+    rows = sorted(map(tuple, first.collect()))
+    marker = [os.path.join(d, f) for d, _, fs in os.walk(f"{scratch}/models") for f in fs if f == "params.json"]
+    stamps = {m: os.path.getmtime(m) for m in marker}
+    again = text_jobs.fit_text_models(spark, sf_small, f"{scratch}/models")
+    assert sorted(map(tuple, again.collect())) == rows
+    assert {m: os.path.getmtime(m) for m in marker} == stamps
+    assert {r[0] for r in rows} == {"content", "search"}
