@@ -11,7 +11,7 @@ fetched a million times costs one row per partition in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.schemas import MOVIE_COLUMNS, MOVIE_DETAILS
@@ -78,8 +78,6 @@ def top_languages(details: DataFrame, top_n: int = TOP_LANGUAGES) -> DataFrame:
     ordering = [F.col("movie_count").desc(), F.col("avg_popularity").desc_nulls_last(),
                 F.col("original_language").asc_nulls_first()]
     top = stats.orderBy(*ordering).limit(top_n)
-    from pyspark.sql import Window
-
     return top.select(F.row_number().over(Window.orderBy(*ordering)).alias("rank"),
                       "original_language", "movie_count", "avg_popularity")
 
@@ -184,7 +182,11 @@ def keep_keyword_payloads(keywords: DataFrame, movie_ids: DataFrame) -> DataFram
 
 def normalize_keywords(keywords: DataFrame, movie_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(keyword table (id, name), bridge (movie_id, keyword_id)) of catalog movies."""
-    kept = keep_keyword_payloads(keywords, movie_ids)
+    return keywords_from_payloads(keep_keyword_payloads(keywords, movie_ids))
+
+
+def keywords_from_payloads(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keyword table and bridge from the kept (movie_id, keywords) payloads."""
     elements = kept.select("movie_id", F.explode("keywords").alias("e")).select(
         "movie_id", F.col("e.id").alias("dim_id"), F.col("e.name").alias("name"))
     dimension = dimension_names(elements).select(F.col("dim_id").alias("id"), "name")

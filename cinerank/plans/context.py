@@ -76,7 +76,8 @@ class Catalog:
 
     @cached_property
     def keywords(self) -> tuple[DataFrame, DataFrame]:
-        return cat.normalize_keywords(self["movie_keywords"], self.movie_ids)
+        kept = self._reused(cat.keep_keyword_payloads(self["movie_keywords"], self.movie_ids))
+        return cat.keywords_from_payloads(kept)
 
     @cached_property
     def credit_elements(self) -> DataFrame:
