@@ -16,8 +16,6 @@ from cinerank.schemas import LIST_NAMES
 
 MAX_TEXT = 64
 
-_FINDING = "struct<column:string,rule:string,severity:string>"
-
 
 def _finding(failed: Column, column: str, rule: str, severity: str) -> Column:
     return F.when(failed, F.struct(F.lit(column).alias("column"), F.lit(rule).alias("rule"),
@@ -126,3 +124,21 @@ def quality_report(values: DataFrame, unique: DataFrame, references: DataFrame)
                           F.concat(F.lit("missing_"), F.col("missing")).alias("rule"),
                           F.lit("error").alias("severity"))
     return v.unionByName(u).unionByName(r)
+
+
+def blocked_deletes(parent_ids: DataFrame, children: dict[str, tuple[DataFrame, str]],
+                    id_col: str = "id") -> DataFrame:
+    """(id, table, children) for requested parent deletes that child rows block.
+
+    ``children`` maps a child table's name to (table, referencing column); a
+    delete is blocked while any child row still references the parent.
+    """
+    ids = parent_ids.select(F.col(id_col).alias("id")).distinct()
+    parts = []
+    for name, (table, column) in children.items():
+        refs = table.groupBy(F.col(column).alias("id")).agg(F.count(F.lit(1)).alias("children"))
+        parts.append(ids.join(refs, "id", "inner").select("id", F.lit(name).alias("table"), "children"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -49,6 +49,12 @@ def movie_cards(movies: DataFrame, genres: tuple[DataFrame, DataFrame],
         F.coalesce("companys", F.array().cast(_COMPANY_ARRAY)).alias("companies"))
 
 
+def cards_for(cards: DataFrame, requests: DataFrame, id_col: str = "movie_id") -> DataFrame:
+    """The cards of a table of requested movie ids (one card per requested id found)."""
+    wanted = requests.select(F.col(id_col).alias("id")).distinct()
+    return cards.join(wanted, "id", "left_semi")
+
+
 def _grams(text: F.Column, q: int) -> F.Column:
     count = F.length(text) - q + 1
     return F.when(count > 0, F.transform(F.sequence(F.lit(1), count),

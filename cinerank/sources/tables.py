@@ -74,3 +74,28 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+class JdbcTables(dict):
+    """Name to lazy JDBC read of ``schema.name``; a table is opened when first asked for."""
+
+    def __init__(self, spark: SparkSession, url: str, schema: str | None = None,
+                 properties: dict[str, str] | None = None):
+        super().__init__()
+        self.spark = spark
+        self.url = url
+        self.schema = schema
+        self.properties = dict(properties or {})
+
+    def __missing__(self, name: str) -> DataFrame:
+        from cinerank.sources.jdbc import quote_table, scan_jdbc
+
+        df = scan_jdbc(self.spark, self.url, quote_table(self.schema, name), self.properties)
+        self[name] = df
+        return df
+
+
+def load_jdbc_tables(spark: SparkSession, url: str, schema: str | None = None,
+                     properties: dict[str, str] | None = None) -> JdbcTables:
+    """A mapping of table name to lazy JDBC read, for the same jobs as Parquet folders."""
+    return JdbcTables(spark, url, schema, properties)

@@ -99,3 +99,45 @@ def test_search_service_serves_padded_texts_from_one_ranking(spark, scratch):
     assert keys.count() == (1 if base.strip() else 0)
     rejected = spark.read.parquet(f"{scratch}/store/model_version=*/rejected")
     assert [r["request_id"] for r in rejected.collect()] == [3]
+
+
+def test_dense_cosine_matches_numpy(spark):
+    import numpy as np
+
+    from cinerank.functions.scoring import dense_cosine
+
+    root = os.path.join(data_root(), "sf0.001")
+    emb = spark.read.parquet(os.path.join(root, "embeddings.parquet"))
+    vec = [c for c in emb.columns if c != "vec_id"][0]
+    rows = emb.orderBy("vec_id").limit(6).select("vec_id", F.col(vec).cast("array<double>").alias("v")).collect()
+    pairs = spark.createDataFrame([(a["vec_id"], b["vec_id"], a["v"], b["v"]) for a in rows for b in rows],
+                                  "a long, b long, va array<double>, vb array<double>")
+    got = {(r["a"], r["b"]): r["c"] for r in pairs.select("a", "b", dense_cosine(F.col("va"), F.col("vb"))
+                                                              .alias("c")).collect()}
+    for a in rows:
+        for b in rows:
+            x, y = np.array(a["v"]), np.array(b["v"])
+            want = float(x @ y / (np.linalg.norm(x) * np.linalg.norm(y)))
+            assert math.isclose(got[(a["vec_id"], b["vec_id"])], want, rel_tol=1e-9, abs_tol=1e-12)
+    zero = spark.createDataFrame([([0.0, 0.0], [1.0, 2.0])], "a array<double>, b array<double>")
+    assert zero.select(dense_cosine(F.col("a"), F.col("b")).alias("c")).first()["c"] == 0.0
+
+
+def test_blocked_parent_deletes(spark):
+    from cinerank.operators.quality import blocked_deletes
+
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    cast = spark.createDataFrame([(1, 10), (1, 11), (3, 12)], "movie_id long, person_id long")
+    bridge = spark.createDataFrame([(3, 5)], "movie_id long, genre_id long")
+    got = sorted(map(tuple, blocked_deletes(ids, {"cast": (cast, "movie_id"),
+                                                  "genre_movie": (bridge, "movie_id")}).collect()))
+    assert got == [(1, "cast", 2), (3, "cast", 1), (3, "genre_movie", 1)]
+
+
+def test_free_text_search_frame(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    c = Catalog(spark, root)
+    text = c["search_requests"].filter(F.length(F.trim("input_search")) > 3).orderBy("request_id").first()["input_search"]
+    out = search_jobs.search_texts(c, search_jobs.query_frame(spark, [text, "   "]))
+    assert {r["request_id"] for r in out.collect()} <= {1}
+    assert out.count() == len(_brute_search(c, text))
