@@ -23,6 +23,10 @@ from cinerank.functions.scoring import rank_score
 HOT_TERM_BLOCK = 4096
 
 
+def _join_partitions(spark) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def cosine_between(left: DataFrame, right: DataFrame, left_id: str = "movie_id",
                    right_id: str = "other_id", term_col: str = "term",
                    block: int = HOT_TERM_BLOCK, exclude_self: bool = False,
@@ -47,6 +51,13 @@ def cosine_between(left: DataFrame, right: DataFrame, left_id: str = "movie_id",
     lp = (lp.join(salts, "_t", "inner")
           .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ns") - 1)))
           .drop("_ns"))
+    # The postings are small but their join multiplies rows: adaptive execution
+    # would size the join by its small input and run it in very few tasks.  An
+    # explicit partition count keeps the product spread over the cluster, and
+    # the join reuses this partitioning instead of shuffling again.
+    n = _join_partitions(left.sparkSession)
+    lp = lp.repartition(n, "_t", "_salt")
+    rp = rp.repartition(n, "_t", "_salt")
     pairs = lp.join(rp, ["_t", "_salt"], "inner")
     if lower_half:
         pairs = pairs.filter(F.col("_l") < F.col("_r"))
