@@ -244,32 +244,3 @@ class Catalog:
     def catalog_movie(self, df: DataFrame, col: str = "movie_id") -> DataFrame:
         """Rows of ``df`` whose ``col`` is a catalog movie."""
         return df.join(self.movie_ids.withColumnRenamed("movie_id", col), col, "left_semi")
-
-    def with_tables(self, **replacements: DataFrame) -> "Catalog":
-        """The same catalog with some input tables replaced (such as new list snapshots)."""
-        tables = dict(self.tables.items()) if not hasattr(self.tables, "root") else _Overlay(self.tables)
-        for name, df in replacements.items():
-            tables[name] = df
-        other = Catalog(self.spark, tables=tables, stop_word_list=self.words,
-                        materialize=self.materialize)
-        for name in ("clean", "movies", "movie_ids", "genres", "companies", "keywords", "credits",
-                     "credit_elements", "compact_ids",
-                     "top_cast", "directors", "content_documents", "search_documents",
-                     "content_terms", "content_tf", "content_idf", "content_vectors",
-                     "hashed_content_tf", "hashed_content_idf", "hashed_content_vectors",
-                     "edges", "hashed_edges"):
-            touches_catalog = any(n in replacements for n in ("movie_details", "movie_keywords",
-                                                             "movie_credits"))
-            if name in self.__dict__ and not touches_catalog:
-                other.__dict__[name] = self.__dict__[name]
-        return other
-
-
-class _Overlay(dict):
-    def __init__(self, base):
-        super().__init__()
-        self.base = base
-
-    def __missing__(self, name):
-        return self.base[name]
-

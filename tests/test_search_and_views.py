@@ -141,3 +141,32 @@ def test_free_text_search_frame(spark):
     out = search_jobs.search_texts(c, search_jobs.query_frame(spark, [text, "   "]))
     assert {r["request_id"] for r in out.collect()} <= {1}
     assert out.count() == len(_brute_search(c, text))
+
+
+def test_pages_concatenate_to_the_full_order(spark):
+    from cinerank.operators.ordering import global_row_number, paginate, paginate_per_key
+
+    df = spark.createDataFrame([(i % 3, (i * 7919) % 101, i) for i in range(95)], "k long, score long, id long")
+    order = [F.col("score").desc(), F.col("id")]
+    full = [r["id"] for r in df.orderBy(*order).collect()]
+    pages = []
+    for page in range(1, 11):
+        pages += [r["id"] for r in paginate(df, order, page, 10).collect()]
+    assert pages == full
+    numbered = global_row_number(df, order, num_partitions=4).orderBy("position").collect()
+    assert [r["id"] for r in numbered] == full and [r["position"] for r in numbered] == list(range(1, 96))
+    second = paginate_per_key(df, ["k"], order, page=2, size=5).collect()
+    assert {r["k"] for r in second} == {0, 1, 2} and all(6 <= r["rank"] <= 10 for r in second)
+
+
+def test_cards_for_requested_ids_and_incomplete_rows(spark):
+    from cinerank.operators.catalog import drop_incomplete_rows
+    from cinerank.operators.views import cards_for, movie_cards
+
+    c = Catalog(spark, os.path.join(data_root(), "sf0.001"))
+    cards = movie_cards(c.movies, c.genres, c.companies)
+    some = [r["id"] for r in c.movies.limit(2).collect()]
+    wanted = spark.createDataFrame([(some[0],), (some[-1],), (-1,)], "movie_id long")
+    assert sorted(r["id"] for r in cards_for(cards, wanted).collect()) == sorted(set(some))
+    rows = spark.createDataFrame([(1, [1], None), (2, [1], [2]), (None, None, None)], "id long, a array<int>, b array<int>")
+    assert [r["id"] for r in drop_incomplete_rows(rows, ["id", "a", "b"]).collect()] == [2]
