@@ -4,8 +4,8 @@ The order of steps defines the result:
 
 1. Pair every seed of a user with every catalog movie that is not one of the
    user's seeds (positive cosine only).
-2. Give each candidate to its best seed (highest cosine, ties to the smaller
-   seed id).
+2. Give each candidate to its best seed (highest cosine, not rounded, ties to
+   the smaller seed id).
 3. Keep each seed's 10 best candidates; a candidate cut here does not move to
    another seed.
 4. Remove recent dislikes without refilling: the disliked movies themselves
@@ -13,13 +13,12 @@ The order of steps defines the result:
 
 Cosines are computed once per distinct seed for all users, then joined to the
 users holding that seed.  Step 2 is an aggregation with a max of an ordering
-struct, so it pre-aggregates before its shuffle.
+struct, so it pre-aggregates before its shuffle; step 3 ranks by the cosine
+rounded to 6 decimals, ties to the smaller candidate id.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,54 +27,14 @@ from cinerank.operators.similarity import top_k_per_key
 
 TOP_PER_SEED = 10
 DISLIKE_THRESHOLD = 0.1
-# Packing a rounded score and an id into one decimal: the id, shifted to be
-# non-negative, takes the low 20 digits (every long fits), the score the rest.
-_ID_SPAN = 10 ** 20
-_ID_SHIFT = 1 << 63
-_KEY = "decimal(38,0)"
-
-
-def _big(value: int) -> F.Column:
-    return F.lit(Decimal(value)).cast(_KEY)
-
-
-# With ids known to lie in [0, 2**43), the key is a long instead.
-_LONG_ID_BITS = 43
-_LONG_ID_MAX = (1 << _LONG_ID_BITS) - 1
-
-
-def packed_order(score: F.Column, item: F.Column, compact_ids: bool = False) -> F.Column:
-    """A number that orders by score rounded to 6 decimals, then by smaller item id.
-
-    A single primitive aggregation buffer lets the group-by run as a hash
-    aggregate with map-side pre-aggregation (a struct buffer would not).  The
-    key is a long when ids are known to lie in [0, 2**43) (scores up to 1 take
-    20 bits), and an exact 38-digit decimal for any long ids otherwise.
-    """
-    if compact_ids:
-        scaled = F.round(score * F.lit(1_000_000)).cast("long")
-        return F.shiftleft(scaled, _LONG_ID_BITS) + (F.lit(_LONG_ID_MAX) - item)
-    scaled = F.round(score * F.lit(1_000_000)).cast(_KEY)
-    shifted = (item.cast(_KEY) + _big(_ID_SHIFT)).cast(_KEY)
-    return (scaled * _big(_ID_SPAN) + (_big(_ID_SPAN - 1) - shifted)).cast(_KEY)
-
-
-def unpack_item(order: F.Column, compact_ids: bool = False) -> F.Column:
-    if compact_ids:
-        return F.lit(_LONG_ID_MAX) - order.bitwiseAND(F.lit(_LONG_ID_MAX))
-    low = F.pmod(order, _big(_ID_SPAN)).cast(_KEY)
-    return (_big(_ID_SPAN - 1) - low - _big(_ID_SHIFT)).cast("long")
-
-
 def recommend_for_users(seeds: DataFrame, dislikes: DataFrame, seed_edges: DataFrame,
                         top_per_seed: int = TOP_PER_SEED, dislike_mode: str = "listed",
                         dislike_edges: DataFrame | None = None,
-                        threshold: float = DISLIKE_THRESHOLD, compact_ids: bool = False) -> DataFrame:
+                        threshold: float = DISLIKE_THRESHOLD) -> DataFrame:
     """(user_id, movie_id, seed_id, cos_sim) for every user with seeds.
 
     ``seed_edges`` holds (movie_id, other_id, cos_sim) from at least every seed;
     ``dislike_edges`` the same from every recent dislike (``similar`` mode only).
-    ``compact_ids`` says that every seed id lies in [0, 2**43).
     """
     if dislike_mode not in ("listed", "similar"):
         raise ValueError("dislike_mode must be 'listed' or 'similar'")
@@ -85,14 +44,11 @@ def recommend_for_users(seeds: DataFrame, dislikes: DataFrame, seed_edges: DataF
     pairs = user_seed.join(edges, "seed_id", "inner")
     own = seeds.select("user_id", "movie_id")
     pairs = pairs.join(own, ["user_id", "movie_id"], "left_anti")
-    # The best seed of a candidate is the greatest (rounded cosine, -seed id).  Both
-    # parts are packed into one long, so the aggregation keeps a primitive buffer
-    # and runs as a hash aggregate with map-side pre-aggregation.
-    order = packed_order(F.col("cos_sim"), F.col("seed_id"), compact_ids)
+    # The best seed of a candidate has the highest cosine (not rounded), ties
+    # to the smaller seed id: the greatest (cos_sim, -seed_id).
     best = (pairs.groupBy("user_id", "movie_id")
-            .agg(F.max(order).alias("_o"), F.max_by("cos_sim", order).alias("cos_sim"))
-            .select("user_id", "movie_id", unpack_item(F.col("_o"), compact_ids).alias("seed_id"),
-                    "cos_sim"))
+            .agg(F.max(F.struct(F.col("cos_sim").alias("c"), (-F.col("seed_id")).alias("s"))).alias("b"))
+            .select("user_id", "movie_id", (-F.col("b.s")).alias("seed_id"), F.col("b.c").alias("cos_sim")))
     kept = top_k_per_key(best, ["user_id", "seed_id"], "movie_id", top_per_seed).drop("rank")
     disliked = dislikes.select("user_id", "movie_id").distinct()
     kept = kept.join(disliked, ["user_id", "movie_id"], "left_anti")

@@ -102,12 +102,6 @@ class Catalog:
     def person(self) -> DataFrame:
         return self.credits[1]
 
-    @cached_property
-    def compact_ids(self) -> bool:
-        """True when every catalog id lies in [0, 2**43), so ids pack into longs."""
-        row = self.movie_ids.agg(F.min("movie_id").alias("lo"), F.max("movie_id").alias("hi")).first()
-        return row["lo"] is None or (row["lo"] >= 0 and row["hi"] < (1 << 43))
-
     @cached_property
     def top_cast(self) -> DataFrame:
         return cr.top_cast_per_movie(self.credit_rows, self.person)

@@ -301,7 +301,7 @@ cands AS (
 ),
 best AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY round(cos_sim, 6) DESC, seed_id) AS rn
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY cos_sim DESC, seed_id) AS rn
     FROM cands) WHERE rn = 1
 ),
 cut AS (

@@ -44,19 +44,14 @@ def test_dislike_modes(spark):
     assert sorted(r["movie_id"] for r in inputs.collect()) == [1, 2, 4]
 
 
-def test_compact_and_general_keys_agree(spark):
-    edges, seeds = _case(spark)
+def test_best_seed_uses_the_unrounded_cosine_and_ties_to_the_smaller_seed(spark):
     none = spark.createDataFrame([], "user_id long, movie_id long")
-    a = recommend_for_users(seeds, none, edges, top_per_seed=2, compact_ids=True).collect()
-    b = recommend_for_users(seeds, none, edges, top_per_seed=2, compact_ids=False).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
-
-
-def test_ties_go_to_the_smaller_seed(spark):
-    edges = _edges(spark, [(10, 30, 0.5), (20, 30, 0.5000000001)])
     seeds = spark.createDataFrame([(1, 20), (1, 10)], "user_id long, movie_id long")
-    none = spark.createDataFrame([], "user_id long, movie_id long")
-    got = recommend_for_users(seeds, none, edges).collect()
+    near = _edges(spark, [(10, 30, 0.5), (20, 30, 0.5000000001)])
+    got = recommend_for_users(seeds, none, near).collect()
+    assert [(r["movie_id"], r["seed_id"]) for r in got] == [(30, 20)]
+    tied = _edges(spark, [(10, 30, 0.5), (20, 30, 0.5)])
+    got = recommend_for_users(seeds, none, tied).collect()
     assert [(r["movie_id"], r["seed_id"]) for r in got] == [(30, 10)]
 
 
