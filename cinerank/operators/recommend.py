@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions.scoring import rank_score
 from cinerank.operators.similarity import top_k_per_key
 
 TOP_PER_SEED = 10
@@ -56,7 +55,7 @@ def recommend_for_users(seeds: DataFrame, dislikes: DataFrame, seed_edges: DataF
         if dislike_edges is None:
             raise ValueError("similar mode needs cosines from the dislikes")
         close = (disliked.select("user_id", F.col("movie_id").alias("dislike_id"))
-                 .join(dislike_edges.filter(rank_score(F.col("cos_sim")) > threshold)
+                 .join(dislike_edges.filter(F.col("cos_sim") > threshold)
                        .select(F.col("movie_id").alias("dislike_id"),
                                F.col("other_id").alias("movie_id")), "dislike_id", "inner")
                  .select("user_id", "movie_id").distinct())

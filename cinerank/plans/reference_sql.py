@@ -288,7 +288,7 @@ def _recommend_sql(active_only: bool, similar: bool = False) -> str:
     users = "WHERE s.user_id IN (SELECT user_id FROM active)" if active_only else ""
     close = """
   AND NOT EXISTS (SELECT 1 FROM recent_dislikes d JOIN edges e ON e.movie_id = d.movie_id
-                  WHERE d.user_id = c.user_id AND e.other_id = c.movie_id AND round(e.cos_sim, 6) > 0.1)""" \
+                  WHERE d.user_id = c.user_id AND e.other_id = c.movie_id AND e.cos_sim > 0.1)""" \
         if similar else ""
     return "WITH " + CREDITS_CTE + TOKENS_CTE + "," + RECENT_CTE + f""",
 pairs AS (
