@@ -170,3 +170,38 @@ def test_cards_for_requested_ids_and_incomplete_rows(spark):
     assert sorted(r["id"] for r in cards_for(cards, wanted).collect()) == sorted(set(some))
     rows = spark.createDataFrame([(1, [1], None), (2, [1], [2]), (None, None, None)], "id long, a array<int>, b array<int>")
     assert [r["id"] for r in drop_incomplete_rows(rows, ["id", "a", "b"]).collect()] == [2]
+
+
+def test_hashed_similar_movies_equal_brute_force(spark):
+    import re
+
+    from cinerank.plans import similarity_jobs
+    from tests.test_text_features import bucket_of
+
+    root = os.path.join(data_root(), "sf0.001")
+    c = Catalog(spark, root)
+    words = set(stop_words("russian"))
+    docs = {}
+    for r in c.content_documents.collect():
+        toks = [w for w in re.split(r"[ \t\n\x0b\f\r]+", (r["text"] or "").lower()) if w and w not in words]
+        docs[r["movie_id"]] = Counter(bucket_of(t) for t in toks)
+    n = len(docs)
+    df = Counter(b for counts in docs.values() for b in counts)
+    idf = {b: (math.log((n + 1) / (d + 1)) if d >= 5 else 0.0) for b, d in df.items()}
+
+    def unit(counts):
+        x = {b: k * idf[b] for b, k in counts.items() if k * idf[b] > 0}
+        norm = math.sqrt(sum(v * v for v in x.values()))
+        return {b: v / norm for b, v in x.items()} if norm else {}
+
+    vec = {m: unit(cn) for m, cn in docs.items()}
+    want = {}
+    for m, vm in vec.items():
+        scores = [(o, sum(w * vo.get(b, 0.0) for b, w in vm.items())) for o, vo in vec.items() if o != m]
+        ranked = sorted(((round(s, 6), o, s) for o, s in scores if s > 0), key=lambda t: (-t[0], t[1]))[:8]
+        want[m] = [o for _, o, _ in ranked]
+    got = {}
+    for r in similarity_jobs.similar_movies_hashed(spark, root).collect():
+        got.setdefault(r["movie_id"], []).append((r["rank"], r["other_id"]))
+    got = {m: [o for _, o in sorted(v)] for m, v in got.items()}
+    assert got == {m: v for m, v in want.items() if v}
