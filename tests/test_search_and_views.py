@@ -205,3 +205,38 @@ def test_hashed_similar_movies_equal_brute_force(spark):
         got.setdefault(r["movie_id"], []).append((r["rank"], r["other_id"]))
     got = {m: [o for _, o in sorted(v)] for m, v in got.items()}
     assert got == {m: v for m, v in want.items() if v}
+
+
+def test_hashed_search_equals_brute_force(spark):
+    import re
+
+    from tests.test_text_features import bucket_of
+
+    root = os.path.join(data_root(), "sf0.001")
+    c = Catalog(spark, root)
+    words = set(stop_words("russian"))
+
+    def buckets(text):
+        toks = [w for w in re.split(r"[ \t\n\x0b\f\r]+", (text or "").lower()) if w and w not in words]
+        return Counter(bucket_of(a + " " + b) for a, b in zip(toks, toks[1:]))
+
+    docs = {r["movie_id"]: buckets(r["text"]) for r in c.search_documents.collect()}
+    n = len(docs)
+    df = Counter(b for counts in docs.values() for b in counts)
+    idf = {b: (math.log((n + 1) / (d + 1)) if d >= 5 else 0.0) for b, d in df.items()}
+
+    def unit(counts):
+        x = {b: k * idf.get(b, 0.0) for b, k in counts.items() if k * idf.get(b, 0.0) > 0}
+        norm = math.sqrt(sum(v * v for v in x.values()))
+        return {b: v / norm for b, v in x.items()} if norm else {}
+
+    vec = {m: unit(cn) for m, cn in docs.items()}
+    got = {}
+    for r in search_jobs.search_by_description_hashed(spark, root).collect():
+        got.setdefault(r["request_id"], []).append((r["rank"], r["movie_id"]))
+    for r in c["search_requests"].collect():
+        q = unit(buckets(r["input_search"]))
+        scores = [(m, sum(w * q.get(b, 0.0) for b, w in vm.items())) for m, vm in vec.items()]
+        ranked = sorted(((round(s, 6), m) for m, s in scores if s > 0), key=lambda t: (-t[0], t[1]))[:10]
+        have = [m for _, m in sorted(got.get(r["request_id"], []))]
+        assert have == [m for _, m in ranked], r["request_id"]
