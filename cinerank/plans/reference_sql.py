@@ -574,6 +574,51 @@ SELECT change_id, list_name, pre AS outcome FROM checked WHERE pre IS NOT NULL
 UNION ALL
 SELECT change_id, list_name, CASE WHEN present OR nth > 1 THEN 'exists' ELSE 'accepted' END FROM valid"""
 
+
+def _bridge_cte(array_col: str, prefix: str) -> str:
+    return f""",
+{prefix}_elems AS (
+  SELECT c.id AS movie_id, e.id AS dim_id, e.name AS name FROM clean c, unnest(c.{array_col}) AS u(e)
+  WHERE e IS NOT NULL AND e.id IS NOT NULL
+),
+{prefix}_names AS (
+  SELECT dim_id, name FROM (
+    SELECT dim_id, name, row_number() OVER (PARTITION BY dim_id ORDER BY count(*) DESC, name ASC NULLS LAST) AS rn
+    FROM {prefix}_elems GROUP BY dim_id, name) WHERE rn = 1
+),
+{prefix}_links AS (SELECT DISTINCT movie_id, dim_id FROM {prefix}_elems)"""
+
+
+MOVIE_CARDS_SQL = "WITH " + CATALOG_CTE + _bridge_cte("genres", "genre") + _bridge_cte("production_companies",
+                                                                                      "company") + """,
+cards AS (
+  SELECT m.id, m.title, m.tagline, m.overview, m.vote_average, m.release_date, m.poster_path,
+         coalesce((SELECT list({'genre': {'id': l.dim_id, 'name': n.name}} ORDER BY l.dim_id)
+                   FROM genre_links l JOIN genre_names n ON n.dim_id = l.dim_id WHERE l.movie_id = m.id),
+                  []) AS genres,
+         coalesce((SELECT list({'company': {'id': l.dim_id, 'name': n.name}} ORDER BY l.dim_id)
+                   FROM company_links l JOIN company_names n ON n.dim_id = l.dim_id WHERE l.movie_id = m.id),
+                  []) AS companies
+  FROM movie m
+)
+SELECT row_number() OVER (ORDER BY id)::INTEGER AS position,
+       ((row_number() OVER (ORDER BY id) - 1) // 10 + 1)::INTEGER AS page, *
+FROM cards"""
+
+
+def _credit_list(kind: str, role: str) -> str:
+    return f"""coalesce((SELECT list({{'id': e.position::BIGINT,
+                          'person': (SELECT {{'id': p.id, 'name': p.name, 'popularity': p.popularity,
+                                             'known_for_department': p.known_for_department}}
+                                     FROM person p WHERE p.id = e.person_id),
+                          '{role}': e.role}} ORDER BY e.position)
+                   FROM credit_elems e WHERE e.movie_id = m.id AND e.credit = '{kind}'), [])"""
+
+
+MOVIE_CREDIT_CARDS_SQL = "WITH " + CREDITS_CTE + f"""
+SELECT m.id, {_credit_list("crew", "job")} AS crew, {_credit_list("cast", "character")} AS "cast"
+FROM movie m"""
+
 # Query name to reference SQL.
 ORACLES = {
     "language_stats": LANGUAGE_STATS_SQL,
@@ -621,4 +666,6 @@ ORACLES = {
     "search_vectors": SEARCH_VECTORS_SQL,
     "check_values": CHECK_VALUES_SQL,
     "add_interactions": ADD_INTERACTIONS_SQL,
+    "movie_cards": MOVIE_CARDS_SQL,
+    "movie_credit_cards": MOVIE_CREDIT_CARDS_SQL,
 }
