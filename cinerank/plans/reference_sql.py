@@ -619,6 +619,28 @@ MOVIE_CREDIT_CARDS_SQL = "WITH " + CREDITS_CTE + f"""
 SELECT m.id, {_credit_list("crew", "job")} AS crew, {_credit_list("cast", "character")} AS "cast"
 FROM movie m"""
 
+
+UPDATE_INTERACTIONS_SQL = """
+WITH ups AS (SELECT DISTINCT * FROM list_changes WHERE action = 'update'),
+snap AS (
+  SELECT 'ratings' AS list_name, user_id, movie_id FROM ratings
+  UNION ALL SELECT 'reviews', user_id, movie_id FROM reviews
+)
+SELECT u.change_id,
+       CASE
+         WHEN u.list_name IS NULL OR u.list_name NOT IN ('ratings', 'reviews') THEN 'invalid'
+         WHEN u.list_name = 'ratings' AND u.rating IS NULL THEN 'invalid'
+         WHEN u.list_name = 'reviews' AND u.title IS NULL AND u.review IS NULL AND u.type_review IS NULL
+           THEN 'invalid'
+         WHEN u.list_name = 'ratings' AND u.rating NOT BETWEEN 1 AND 10 THEN 'invalid'
+         WHEN u.list_name = 'reviews' AND u.type_review IS NOT NULL
+              AND u.type_review NOT IN ('Положительный', 'Нейтральный', 'Отрицательный') THEN 'invalid'
+         WHEN EXISTS (SELECT 1 FROM snap s WHERE s.list_name = u.list_name AND s.user_id = u.user_id
+                      AND s.movie_id = u.movie_id) THEN 'accepted'
+         ELSE 'not_found'
+       END AS outcome
+FROM ups u"""
+
 # Query name to reference SQL.
 ORACLES = {
     "language_stats": LANGUAGE_STATS_SQL,
@@ -668,4 +690,5 @@ ORACLES = {
     "add_interactions": ADD_INTERACTIONS_SQL,
     "movie_cards": MOVIE_CARDS_SQL,
     "movie_credit_cards": MOVIE_CREDIT_CARDS_SQL,
+    "update_interactions": UPDATE_INTERACTIONS_SQL,
 }
