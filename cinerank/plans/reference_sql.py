@@ -641,6 +641,16 @@ SELECT u.change_id,
        END AS outcome
 FROM ups u"""
 
+
+DATA_QUALITY_REPORT_SQL = f"""
+SELECT 'values' AS "check", "table", row_key, "column", rule, severity FROM ({CHECK_VALUES_SQL})
+UNION ALL
+SELECT 'unique', "table", row_key, NULL, 'repeated', 'error' FROM ({CHECK_UNIQUE_SQL})
+UNION ALL
+SELECT 'references', "table", user_id::VARCHAR || '|' || movie_id::VARCHAR,
+       CASE WHEN missing = 'user' THEN 'user_id' ELSE 'movie_id' END, 'missing_' || missing, 'error'
+FROM ({CHECK_REFERENCES_SQL})"""
+
 # Query name to reference SQL.
 ORACLES = {
     "language_stats": LANGUAGE_STATS_SQL,
@@ -691,4 +701,5 @@ ORACLES = {
     "movie_cards": MOVIE_CARDS_SQL,
     "movie_credit_cards": MOVIE_CREDIT_CARDS_SQL,
     "update_interactions": UPDATE_INTERACTIONS_SQL,
+    "data_quality_report": DATA_QUALITY_REPORT_SQL,
 }
