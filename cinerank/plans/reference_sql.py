@@ -651,6 +651,28 @@ SELECT 'references', "table", user_id::VARCHAR || '|' || movie_id::VARCHAR,
        CASE WHEN missing = 'user' THEN 'user_id' ELSE 'movie_id' END, 'missing_' || missing, 'error'
 FROM ({CHECK_REFERENCES_SQL})"""
 
+
+EXPORT_PAYLOAD_JSON_SQL = "SELECT * FROM movie_details"
+EXPORT_MOVIES_CSV_SQL = NORMALIZE_MOVIES_SQL
+
+_TABLE_COUNTS = """
+SELECT 'movie' AS "table", count(*)::BIGINT AS rows FROM movie
+UNION ALL SELECT 'genre', count(*) FROM genre_names
+UNION ALL SELECT 'company', count(*) FROM company_names
+UNION ALL SELECT 'keyword', count(*) FROM keyword
+UNION ALL SELECT 'person', count(*) FROM person
+UNION ALL SELECT 'cast', count(*) FROM credit_elems WHERE credit = 'cast'
+UNION ALL SELECT 'crew', count(*) FROM credit_elems WHERE credit = 'crew'
+UNION ALL SELECT 'keyword_movie', count(*) FROM keyword_movie
+UNION ALL SELECT 'genre_movie', count(*) FROM genre_links
+UNION ALL SELECT 'company_movie', count(*) FROM company_links"""
+
+_ALL_TABLES_CTE = (CREDITS_CTE + KEYWORDS_CTE + _bridge_cte("genres", "genre")
+                   + _bridge_cte("production_companies", "company"))
+CATALOG_ETL_SQL = "WITH " + _ALL_TABLES_CTE + _TABLE_COUNTS
+PUBLISH_CATALOG_SQL = ("WITH " + _ALL_TABLES_CTE + ",\ncounts AS (" + _TABLE_COUNTS + ")\n"
+                       "SELECT \"table\", rows, 'appended' AS status FROM counts")
+
 # Query name to reference SQL.
 ORACLES = {
     "language_stats": LANGUAGE_STATS_SQL,
@@ -702,4 +724,8 @@ ORACLES = {
     "movie_credit_cards": MOVIE_CREDIT_CARDS_SQL,
     "update_interactions": UPDATE_INTERACTIONS_SQL,
     "data_quality_report": DATA_QUALITY_REPORT_SQL,
+    "export_payload_json": EXPORT_PAYLOAD_JSON_SQL,
+    "export_movies_csv": EXPORT_MOVIES_CSV_SQL,
+    "catalog_etl": CATALOG_ETL_SQL,
+    "publish_catalog": PUBLISH_CATALOG_SQL,
 }
