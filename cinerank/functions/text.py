@@ -6,8 +6,12 @@ generation with no Python on the executors.
 
 from __future__ import annotations
 
+import os
+import zipfile
 from functools import lru_cache
+from pathlib import Path
 
+import pyspark
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,22 +59,23 @@ def stop_words(language: str = "russian") -> tuple[str, ...]:
     The list is read from the resource file that ships inside Spark's MLlib
     jar, so no running JVM is needed; a running session is the fallback.
     """
-    import glob
-    import os
-    import zipfile
-
-    import pyspark
-
     resource = f"org/apache/spark/ml/feature/stopwords/{language}.txt"
-    for jar in sorted(glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))):
-        with zipfile.ZipFile(jar) as z:
-            if resource in z.namelist():
-                return tuple(w for w in z.read(resource).decode("utf-8").split("\n") if w.strip())
+    for folder in _spark_homes():
+        for jar in sorted(folder.glob("jars/spark-mllib_*.jar")):
+            with zipfile.ZipFile(jar) as z:
+                if resource in z.namelist():
+                    return tuple(w for w in z.read(resource).decode("utf-8").split("\n") if w.strip())
     from pyspark.ml.feature import StopWordsRemover
 
     return tuple(StopWordsRemover.loadDefaultStopWords(language))
 
 
+def _spark_homes() -> list[Path]:
+    """Folders that may hold Spark's jars: SPARK_HOME, and those above PySpark's code, which may lie in a zip file."""
+    named = [Path(os.environ["SPARK_HOME"])] if os.environ.get("SPARK_HOME") else []
+    return [*named, *Path(pyspark.__file__).parents]
+
+
 def remove_stop_words(tokens: Column | str, words: tuple[str, ...] | list[str]) -> Column:
     """Drop tokens equal to a stop word, keeping order and repeats."""
     words = list(words)
