@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.words import chunks, mixed, word_hashes
 
-FEWEST_WORDS = 5
 SAMPLED = 4
-REPETITIONS = 6
+FIRST_SAMPLES = (0, 0, 1, 1, 2, 3)
+REPETITIONS = len(FIRST_SAMPLES)
+SIZE_CLASSES = (5, 8, 16)
 EDITS = 0.2
 ITEMS_PER_PASS = 20_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -39,7 +40,9 @@ class Sampling:
     def of(cls, items: list[np.ndarray], numbers: np.ndarray, steps: int, seed: int) -> Sampling:
         random = np.random.Generator(np.random.PCG64(seed))
         moves = random.integers(0, 2**62, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        samples = sorted(random.choice(steps, min(SAMPLED, steps), replace=False).tolist())
+        first = FIRST_SAMPLES[seed % REPETITIONS]  # early, so that most windows drop out after few steps
+        later = random.choice(np.arange(first + 1, steps), min(SAMPLED, steps - first) - 1, replace=False)
+        samples = [first, *sorted(later.tolist())]
         new = cls(moves, samples, [np.ones(1 << 16, dtype=bool) for _ in samples], np.zeros(0, np.uint64), numbers)
         words = np.concatenate(items)
         at = np.cumsum([0, *(len(i) for i in items[:-1])])
@@ -77,14 +80,14 @@ class Sampling:
 
 
 def samplings(items: list[np.ndarray]) -> list[Sampling]:
-    """Six repetitions for each class of item sizes; a walk never leaves its class's shortest item."""
+    """Six repetitions for each class of item sizes; a walk takes as many steps as its class's shortest item has words."""
     sizes = np.array([len(i) for i in items])
     found = []
-    for power in np.unique(np.log2(np.maximum(sizes, 1)).astype(int)).tolist():
-        numbers = np.flatnonzero((sizes >= max(FEWEST_WORDS, 1 << power)) & (sizes < 2 << power))
+    for steps, longer in zip(SIZE_CLASSES, (*SIZE_CLASSES[1:], np.inf), strict=True):
+        numbers = np.flatnonzero((sizes >= steps) & (sizes < longer))
         if len(numbers):
-            steps = min(32, int(sizes[numbers].min()))
-            found += [Sampling.of([items[n] for n in numbers], numbers, steps, 100 * power + r) for r in range(REPETITIONS)]
+            found += [Sampling.of([items[n] for n in numbers], numbers, steps, REPETITIONS * steps + r)
+                      for r in range(REPETITIONS)]
     return found
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
-
 CACHED_PIECES = 400_000
 LONGEST_CACHED = 48
+_spaces = re.compile(r"\s\s|\s$").search
 _space_run = re.compile(r" \s").search
 _before_words = re.compile(r" (?=\S)").split
 
@@ -49,6 +49,7 @@ class Encoder:
         settings = json.loads(self.tokenizer.to_str())
         split = settings["pre_tokenizer"] or {}
         self.special = [t["content"] for t in settings["added_tokens"]]
+        self.line_feed = self.whole("\n")
         self.by_piece = (settings["normalizer"] is None and split.get("type") == "ByteLevel"
                          and split["use_regex"] and not split["add_prefix_space"]
                          and settings["model"]["type"] == "BPE" and not settings["model"].get("dropout"))
@@ -63,11 +64,13 @@ class Encoder:
         return _before_words(text) if _space_run(text) else text.split(" ")
 
     def after_space(self, piece: str):
-        """The value of a space and the piece after it."""
-        if piece.isalpha() and max(piece) < "Ԁ":  # one run of letters: no need to search for its parts
-            letters = (" " + piece).encode().decode("latin-1").translate(self.letters)
-            return self.value([t.id for t in self.model.tokenize(letters)])
-        return self.whole(" " + piece)
+        """The value of a space and the piece after it, or of a piece that itself starts with a line feed."""
+        before, word = ("\n", piece[1:]) if piece[:1] == "\n" else ("", " " + piece)
+        if word[not before:].isalpha() and max(word) < "Ԁ":  # one run of letters: no need to search for its parts
+            letters = word.encode().decode("latin-1").translate(self.letters)
+            found = self.value([t.id for t in self.model.tokenize(letters)])
+            return self.line_feed + found if before else found
+        return self.whole(before + word)
 
 
 class Pieces(dict):
@@ -76,10 +79,13 @@ class Pieces(dict):
     def __init__(self, encoder: Encoder, frequent: dict | None = None):
         super().__init__(frequent or {})
         self.encoder, self.frequent = encoder, frequent or {}
+        self.marks = {mark: encoder.whole(mark) for mark in ",."}
 
     def __missing__(self, piece: str):
-        if piece[-1:] in (",", ".") and piece[:-1].isalpha():
-            return self[piece[:-1]] + self.encoder.whole(piece[-1])
+        if piece[-1:] in self.marks and "A" <= piece[-2:-1] < "Ԁ" and piece[-2].isalpha():
+            return self[piece[:-1]] + self.marks[piece[-1]]
+        if (feed := piece.find("\n", 1)) > 0 and not _spaces(piece):  # a lone line feed stands alone, too
+            return self[piece[:feed]] + self[piece[feed:]]
         found = self.encoder.after_space(piece)
         if len(piece) <= LONGEST_CACHED:
             if len(self) >= CACHED_PIECES + len(self.frequent):
@@ -90,7 +96,7 @@ class Pieces(dict):
 
 
 def id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
