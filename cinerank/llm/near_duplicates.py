@@ -16,7 +16,7 @@ from cinerank.llm.words import chunks, mixed, shingle_sets, word_hashes
 
 ROWS = 6
 MISSED = 1e-4
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 100_000
 
 
 def bands_for(percent: int) -> int:
