@@ -19,14 +19,14 @@ _SHIFTS = _random.integers(0, 2**63, MINIMA, dtype=np.uint64)
 
 def phrase_ends(text: bytes) -> list[int]:
     """Ends of the phrases of a text: each is the shortest string from there that no earlier phrase equals."""
-    seen, ends, start = set(), [], 0
-    add = seen.add
-    for end in range(1, len(text) + 1):
-        phrase = text[start:end]
-        if phrase not in seen:
-            add(phrase)
-            ends.append(end)
-            start = end
+    known: dict[int, int] = {}  # (phrase, next byte) to phrase; 0 is the empty phrase
+    follow, ends, phrase = known.get, [], 0
+    for place, byte in enumerate(text, start=1):
+        longer = phrase << 8 | byte
+        phrase = follow(longer, 0)
+        if not phrase:
+            ends.append(place)
+            known[longer] = len(ends)
     return ends
 
 
