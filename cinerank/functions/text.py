@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 # tab, line feed, vertical tab, form feed and carriage return.  The no-break
 # space is not white space.
 WHITE_SPACE = "[ \\t\\n\\x0B\\f\\r]"
-_EDGE_SPACE = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+_EDGE_SPACE = f"^{WHITE_SPACE}+|{WHITE_SPACE}+\\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def lower_case(c: Column) -> Column:
+    """Lower-case each code point by itself: a final sigma and a dotted capital I get no special form."""
+    return F.lower(F.translate(c, "Σİ", "σi"))
+
+
 def strip_white_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (the no-break space stays)."""
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
@@ -33,13 +38,13 @@ def strip_white_space(c: Column | str) -> Column:
 
 def search_key(c: Column | str) -> Column:
     """Lower-cased, edge-stripped text; null when nothing is left."""
-    key = strip_white_space(F.lower(_col(c)))
+    key = strip_white_space(lower_case(_col(c)))
     return F.when(key != "", key)
 
 
 def title_key(c: Column | str) -> Column:
     """Lower-cased, edge-stripped text with inner runs of white space made one space."""
-    key = F.regexp_replace(strip_white_space(F.lower(_col(c))), f"{WHITE_SPACE}+", " ")
+    key = F.regexp_replace(strip_white_space(lower_case(_col(c))), f"{WHITE_SPACE}+", " ")
     return F.when(key != "", key)
 
 
@@ -49,7 +54,7 @@ def tokenize(c: Column | str) -> Column:
     Punctuation stays attached to its word.  A null text gives no tokens.
     """
     text = F.coalesce(_col(c), F.lit(""))
-    return F.array_remove(F.split(F.lower(text), f"{WHITE_SPACE}+"), "")
+    return F.array_remove(F.split(lower_case(text), f"{WHITE_SPACE}+"), "")
 
 
 @lru_cache(maxsize=8)

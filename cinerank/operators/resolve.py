@@ -57,7 +57,8 @@ def resolve_titles(lines: DataFrame, details: DataFrame) -> DataFrame:
 def _keyword_order(arr: F.Column) -> list[F.Column]:
     kept = F.filter(F.coalesce(arr, F.array()), lambda e: e.isNotNull() & e["id"].isNotNull())
     seq = F.transform(kept, lambda e: F.struct(e["id"].alias("id"), e["name"].alias("name")))
-    return [-F.size(kept), seq]
+    elements = F.filter(F.coalesce(arr, F.array()), lambda e: e.isNotNull())
+    return [-F.size(elements), seq]
 
 
 def lookup_payloads(requests: DataFrame, keywords: DataFrame, credits: DataFrame,

@@ -40,7 +40,7 @@ def movie_cards(movies: DataFrame, genres: tuple[DataFrame, DataFrame],
     cards = (movies.select(F.col("id").alias("movie_id"), "title", "tagline", "overview",
                            "vote_average", "release_date", "poster_path")
              .join(g, "movie_id", "left").join(c, "movie_id", "left"))
-    numbered = global_row_number(cards, ["movie_id"])
+    numbered = cards.join(global_row_number(movies.select(F.col("id").alias("movie_id")), ["movie_id"]), "movie_id")
     return numbered.select(
         "position", page_of(F.col("position"), page_size).alias("page"),
         F.col("movie_id").alias("id"), "title", "tagline", "overview", "vote_average",

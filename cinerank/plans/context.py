@@ -216,24 +216,11 @@ class Catalog:
                    source_col: str = "movie_id") -> DataFrame:
         """(movie_id, other_id, cos_sim) from every source movie to the others.
 
-        When the sources are more than half of the catalog, the symmetric
-        edge list (half the products, mirrored) restricted to the sources is
-        cheaper than scoring the sources against everything; otherwise only
-        the sources' pairs are formed.  Both give the same rows.
+        Only the sources' pairs are formed, by the same plan whatever their number.
         """
         vectors, term = self.vectors_for(space)
         ids = sources.select(F.col(source_col).alias("movie_id")).distinct()
-        ids = self.catalog_movie(ids)
-        if self.materialize:
-            ids = self._reused(ids)
-            if 2 * ids.count() > self.catalog_size:
-                edges = self.hashed_edges if space == "hashed" else self.edges
-                return edges.join(ids, "movie_id", "left_semi")
-        return sim.cosine_from(ids, vectors, "movie_id", term)
-
-    @cached_property
-    def catalog_size(self) -> int:
-        return self.movie_ids.count()
+        return sim.cosine_from(self._reused(self.catalog_movie(ids)), vectors, "movie_id", term)
 
     def catalog_movie(self, df: DataFrame, col: str = "movie_id") -> DataFrame:
         """Rows of ``df`` whose ``col`` is a catalog movie."""

@@ -111,7 +111,7 @@ def record_user_runs(spark: SparkSession, c: Catalog, store: str, run_id: int, a
     headers = users.select(rid, "user_id",
                            F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
                            .alias("datetime_added"))
-    record_run(all_rows, headers, store)
+    record_run(spark, all_rows, headers, store, run_id)
     return read_runs(spark, store, "results").filter(F.col("run_id") == run_id).select(
         "run_id", "user_id", "role", "movie_id", "seed_id", "cos_sim")
 

@@ -87,5 +87,6 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 def sink_csv(df: DataFrame, path: str, null_value: str = "", mode: str = "errorifexists") -> None:
     """Write CSV with a header; quotes are doubled, nulls written as ``null_value``."""
     (df.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", null_value).option("emptyValue", "")
      .option("dateFormat", "yyyy-MM-dd").option("encoding", "UTF-8").csv(path))

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cinerank.operators.history import latest_nonempty_run, latest_nonempty_run_per_user, record_run
+from cinerank.operators.history import latest_nonempty_run, latest_nonempty_run_per_user, read_runs, record_run
 from cinerank.plans import catalog_jobs, ranking_jobs
 from cinerank.plans.context import Catalog
 from cinerank.schemas import MOVIE, MOVIE_DETAILS
@@ -110,15 +110,17 @@ def test_rerun_replaces_a_run(spark, sf_small, scratch):
     a = ranking_jobs.record_popular_run(spark, c.movies, f"{scratch}/h", 1, dt.date(2025, 1, 1))
     n = a.count()
     ranking_jobs.record_popular_run(spark, c.movies, f"{scratch}/h", 1, dt.date(2025, 1, 1))
-    results = spark.read.parquet(f"{scratch}/h/results")
+    results = read_runs(spark, f"{scratch}/h", "results")
     assert results.filter(F.col("run_id") == 1).count() == n
-    assert spark.read.parquet(f"{scratch}/h/headers").count() == 1
+    assert read_runs(spark, f"{scratch}/h", "headers").count() == 1
+    ranking_jobs.record_popular_run(spark, c.movies.limit(0), f"{scratch}/h", 1, dt.date(2025, 1, 1))
+    assert read_runs(spark, f"{scratch}/h", "results").count() == 0
 
 
 def test_record_run_writes_results_before_headers(spark, scratch):
     results = spark.createDataFrame([(3, 1, 7)], "run_id long, rank int, movie_id long")
     headers = spark.createDataFrame([(3, dt.datetime(2025, 1, 1))], "run_id long, datetime_added timestamp_ntz")
-    record_run(results, headers, f"{scratch}/r")
+    record_run(spark, results, headers, f"{scratch}/r", 3)
     def times(folder):
         return [os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(folder)
                 for f in fs if f.endswith(".parquet")]
