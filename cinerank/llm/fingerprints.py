@@ -17,35 +17,35 @@ _FACTORS = _random.integers(0, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) +
 _SHIFTS = _random.integers(0, 2**63, MINIMA, dtype=np.uint64)
 
 
-def phrase_ends(text: bytes) -> list[int]:
-    """Ends of the phrases of a text: each is the shortest string from there that no earlier phrase equals."""
-    known: dict[int, int] = {}  # (phrase, next byte) to phrase; 0 is the empty phrase
-    follow, ends, phrase = known.get, [], 0
-    for place, byte in enumerate(text, start=1):
-        longer = phrase << 8 | byte
-        phrase = follow(longer, 0)
-        if not phrase:
-            ends.append(place)
-            known[longer] = len(ends)
-    return ends
+def phrase_lengths(text: str) -> list[int]:
+    """Lengths of the phrases of a text: each is the shortest string from there that no earlier phrase equals.
+
+    What is left at the end, if an earlier phrase equals it, is no phrase.
+    """
+    seen, lengths, phrase = set(), [], ""
+    add, append = seen.add, lengths.append
+    for letter in text:
+        phrase += letter
+        if phrase not in seen:
+            add(phrase)
+            append(len(phrase))
+            phrase = ""
+    return lengths
 
 
 def signatures(texts: pa.Array) -> np.ndarray:
     """For each text, the smallest value of each hash function over its phrases, in 16 bits."""
     data, offsets = text_bytes(texts)
-    whole = data.tobytes().lower()
-    ends, counts = [], []
-    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-        own = phrase_ends(whole[a:b])
-        ends.append(np.array(own, dtype=np.int64) + a)
-        counts.append(len(own))
+    whole = data.tobytes().lower().decode("latin-1")  # one letter for each byte
+    lengths = [np.array(phrase_lengths(whole[a:b]), dtype=np.int64)
+               for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+    counts = [len(own) for own in lengths]
     out = np.full((len(texts), MINIMA), 0xFFFF, dtype=">u2")
     if sum(counts):
         filled = np.flatnonzero(counts)
         first = np.concatenate(([0], np.cumsum(counts)))[filled]
-        ends = np.concatenate(ends)
-        starts = np.concatenate(([0], ends[:-1]))
-        starts[first] = offsets[filled]
+        ends = np.concatenate([a + np.cumsum(own) for a, own in zip(offsets[:-1], lengths, strict=True)])
+        starts = ends - np.concatenate(lengths)
         hashes = slice_hashes(data, starts, ends)
         for k in range(MINIMA):
             values = ((hashes * _FACTORS[k] + _SHIFTS[k]) >> np.uint64(32)).astype(np.uint32)

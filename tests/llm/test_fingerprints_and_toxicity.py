@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cinerank.llm.fingerprints import phrase_ends, fingerprint, similarity
+from cinerank.llm.fingerprints import fingerprint, phrase_lengths, similarity
 from cinerank.llm.toxicity import toxicity, train
 
 
@@ -16,10 +17,10 @@ def words(rnd, k):
 
 
 def test_phrases_are_new_and_cover_the_text():
-    text = b"abababababcabcabc"
-    ends = phrase_ends(text)
+    text = "abababababcabcabc"
+    ends = np.cumsum(phrase_lengths(text)).tolist()
     phrases = [text[a:b] for a, b in zip([0, *ends], ends)]
-    assert phrases == [b"a", b"b", b"ab", b"aba", b"ba", b"bc", b"abc"]
+    assert phrases == ["a", "b", "ab", "aba", "ba", "bc", "abc"]
 
 
 def test_similar_texts_have_similar_fingerprints(spark):
