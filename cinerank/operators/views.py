@@ -30,25 +30,44 @@ def _nested(bridge: DataFrame, dimension: DataFrame, prefix: str, wrapper: str)
             .select("movie_id", F.transform("_d", lambda d: F.struct(d.alias(wrapper))).alias(wrapper + "s")))
 
 
-def movie_cards(movies: DataFrame, genres: tuple[DataFrame, DataFrame],
-                companies: tuple[DataFrame, DataFrame], page_size: int = PAGE_SIZE) -> DataFrame:
-    """One card per movie with nested genres and companies, numbered by id and paged."""
+def cards(movies: DataFrame, genres: tuple[DataFrame, DataFrame],
+          companies: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """One card per movie with nested genres and companies."""
     genre_table, genre_bridge = genres
     company_table, company_bridge = companies
     g = _nested(genre_bridge, genre_table, "genre", "genre")
     c = _nested(company_bridge, company_table, "company", "company")
-    cards = (movies.select(F.col("id").alias("movie_id"), "title", "tagline", "overview",
-                           "vote_average", "release_date", "poster_path")
-             .join(g, "movie_id", "left").join(c, "movie_id", "left"))
-    numbered = cards.join(global_row_number(movies.select(F.col("id").alias("movie_id")), ["movie_id"]), "movie_id")
-    return numbered.select(
-        "position", page_of(F.col("position"), page_size).alias("page"),
+    joined = (movies.withColumnRenamed("id", "movie_id")
+              .join(g, "movie_id", "left").join(c, "movie_id", "left"))
+    return joined.select(
         F.col("movie_id").alias("id"), "title", "tagline", "overview", "vote_average",
         "release_date", "poster_path",
         F.coalesce("genres", F.array().cast(_GENRE_ARRAY)).alias("genres"),
         F.coalesce("companys", F.array().cast(_COMPANY_ARRAY)).alias("companies"))
 
 
+def movie_cards(movies: DataFrame, genres: tuple[DataFrame, DataFrame],
+                companies: tuple[DataFrame, DataFrame], page_size: int = PAGE_SIZE) -> DataFrame:
+    """All movies' cards, numbered by id and paged."""
+    found = cards(movies, genres, companies)
+    return (found.join(global_row_number(movies.select("id"), ["id"]), "id")
+            .select("position", page_of(F.col("position"), page_size).alias("page"), *found.columns))
+
+
+def requested_cards(requests: DataFrame, movies: DataFrame, genres: tuple[DataFrame, DataFrame],
+                    companies: tuple[DataFrame, DataFrame], page_size: int = PAGE_SIZE) -> DataFrame:
+    """The cards each request's ``movie_ids`` list asks for, numbered by id within the request and paged.
+
+    An id repeated in a list counts once; ids outside ``movies`` take no position.
+    """
+    wanted = requests.select("request_id", F.explode(F.array_distinct("movie_ids")).alias("id"))
+    known = wanted.join(movies.select("id"), "id", "left_semi")
+    found = cards(movies, genres, companies)
+    position = F.row_number().over(Window.partitionBy("request_id").orderBy("id")).cast("int")
+    return (known.withColumn("position", position).join(found, "id")
+            .select("request_id", "position", page_of(F.col("position"), page_size).alias("page"), *found.columns))
+
+
 def cards_for(cards: DataFrame, requests: DataFrame, id_col: str = "movie_id") -> DataFrame:
     """The cards of a table of requested movie ids (one card per requested id found)."""
     wanted = requests.select(F.col(id_col).alias("id")).distinct()

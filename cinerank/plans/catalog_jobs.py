@@ -104,9 +104,17 @@ def normalize_keywords(spark: SparkSession, root: str, out_dir: str | None = Non
     return _dimension_job(spark, root, "keywords", "keyword", out_dir)
 
 
-def normalize_credits(spark: SparkSession, root: str) -> DataFrame:
-    """(movie_id, credit, position, person_id, role) of the kept credit payloads."""
-    return Catalog(spark, root).credit_rows
+def normalize_credits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """(movie_id, credit, position, person_id, role) of the kept credit payloads.
+
+    Writes the cast, crew and person tables.
+    """
+    c = Catalog(spark, root)
+    out_dir = out_dir or new_run_dir(spark, "normalize-credits")
+    tables = {"cast": cr.cast_table(c.credit_rows), "crew": cr.crew_table(c.credit_rows), "person": c.person}
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return c.credit_rows
 
 
 def run_catalog_etl(spark: SparkSession, c: Catalog, out_dir: str) -> DataFrame:
@@ -121,11 +129,11 @@ def run_catalog_etl(spark: SparkSession, c: Catalog, out_dir: str) -> DataFrame:
     attempt = uuid.uuid4().hex[:12]
     base = f"{out_dir}/attempts/{attempt}"
     staged = f"{base}/staged/movie_details_clean"
-    c.clean.write.mode("overwrite").parquet(staged)
+    cat.clean_catalog(c["movie_details"]).write.mode("overwrite").parquet(staged)
     clean = spark.read.schema(MOVIE_DETAILS).parquet(staged)
     clean.select("id").write.mode("overwrite").parquet(f"{base}/staged/kept_ids")
     staged_catalog = Catalog(spark, tables=c.tables, stop_word_list=c.words)
-    staged_catalog.__dict__["clean"] = clean
+    staged_catalog.use(clean=clean)
     counts = []
     for name, df in catalog_tables(staged_catalog).items():
         path = f"{base}/tables/{name}"
@@ -281,22 +289,12 @@ def read_title_list(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select((F.col("line_no") + 1).cast("long").alias("line_no"), "name", "date")
 
 
-def resolve_title_ids(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """(line_no, movie_id) of the title list; also written as CSV (id, NULL when unresolved)."""
+def resolve_title_ids(spark: SparkSession, root: str, titles_csv: str, out_dir: str | None = None) -> DataFrame:
+    """(line_no, movie_id) of a CSV title list (name, date); also written as CSV (id, NULL when unresolved)."""
     out_dir = out_dir or new_run_dir(spark, "resolve-titles")
-    c = Catalog(spark, root)
-    resolved = resolve_titles(c["title_requests"], c["movie_details"])
+    resolved = resolve_titles(read_title_list(spark, titles_csv), Catalog(spark, root)["movie_details"])
     resolved.write.mode("overwrite").parquet(f"{out_dir}/resolved")
     resolved = spark.read.parquet(f"{out_dir}/resolved")
     sink_csv(resolved.orderBy("line_no").select(F.col("movie_id").alias("id")),
              f"{out_dir}/ids_csv", null_value="NULL", mode="overwrite")
     return resolved
-
-
-def resolve_title_file(spark: SparkSession, titles_csv: str, details: DataFrame, out_csv: str) -> DataFrame:
-    """Resolve a CSV title list (name, date) and write the ids as CSV with header id."""
-    lines = read_title_list(spark, titles_csv)
-    resolved = resolve_titles(lines, details)
-    sink_csv(resolved.orderBy("line_no").select(F.col("movie_id").alias("id")), out_csv,
-             null_value="NULL", mode="overwrite")
-    return resolved

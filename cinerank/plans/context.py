@@ -53,6 +53,10 @@ class Catalog:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    def use(self, **tables: DataFrame) -> None:
+        """Take derived tables, named as the properties below, from elsewhere instead of computing them."""
+        self.__dict__.update(tables)
+
     # Catalog cleaning and normalization.
     @cached_property
     def clean(self) -> DataFrame:
@@ -64,7 +68,10 @@ class Catalog:
 
     @cached_property
     def movie_ids(self) -> DataFrame:
-        return cat.catalog_ids(self.clean)
+        """Ids of the catalog's movies; a job that needs nothing else of them writes only the ids."""
+        if "clean" in self.__dict__:
+            return cat.catalog_ids(self.clean)
+        return self._reused(cat.catalog_ids(cat.clean_catalog(self["movie_details"])))
 
     @cached_property
     def genres(self) -> tuple[DataFrame, DataFrame]:

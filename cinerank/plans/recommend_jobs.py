@@ -21,6 +21,7 @@ from cinerank.schemas import LIST_NAMES
 from cinerank.session import new_run_dir
 
 AS_OF = dt.date(2025, 1, 1)
+BACKTEST_AS_OF = dt.date(2024, 12, 1)
 
 
 def lists_of(c: Catalog) -> dict[str, DataFrame]:
@@ -43,8 +44,9 @@ def active_users(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Data
     return ia.active_users(Catalog(spark, root)["viewers"], as_of)
 
 
-def _inputs(c: Catalog, as_of: dt.date, users: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    recent = ia.recent_interactions(lists_of(c), as_of)
+def _inputs(c: Catalog, as_of: dt.date, users: DataFrame | None,
+            lists: dict[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    recent = ia.recent_interactions(lists or lists_of(c), as_of)
     if users is not None:
         recent = recent.join(users.select("user_id").distinct(), "user_id", "left_semi")
     return ia.user_seeds(recent), ia.recent_dislikes(recent)
@@ -87,6 +89,40 @@ def recommend_active_users_hashed(spark: SparkSession, root: str, as_of: dt.date
     return _active(spark, root, as_of, space="hashed")
 
 
+def backtest_recommendations(spark: SparkSession, root: str, as_of: dt.date = BACKTEST_AS_OF,
+                             out_dir: str | None = None) -> DataFrame:
+    """Recommend as of an earlier date and compare with what each user chose from then on.
+
+    (user_id, recommended, chosen, hits, precision, recall) of every user with
+    recommendations.  They are made from list rows older than ``as_of`` alone;
+    chosen are catalog movies watched or listed later, without the user's
+    seeds.  The mean precision and recall are written beside the rows.
+    """
+    c = Catalog(spark, root)
+    out_dir = out_dir or new_run_dir(spark, "backtest")
+    start = ia.midnight(as_of)
+    known = {n: df.filter(F.col(ia.RECENCY_COLUMN[n]) < start) for n, df in lists_of(c).items()}
+    seeds, dislikes = _inputs(c, as_of, None, known)
+    recommended = recommend_op(seeds, dislikes, c.edges_from(seeds)).select("user_id", "movie_id")
+    later = [c[n].filter(F.col("datetime_added") >= start).select("user_id", "movie_id")
+             for n in ("watched", "watchlist")]
+    chosen = (c.catalog_movie(later[0].union(later[1]).distinct())
+              .join(seeds.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"))
+    movies = (recommended.withColumn("r", F.lit(1))
+              .join(chosen.withColumn("c", F.lit(1)), ["user_id", "movie_id"], "full"))
+    users = (movies.groupBy("user_id")
+             .agg(F.count("r").alias("recommended"), F.count("c").alias("chosen"),
+                  F.count(F.col("r") + F.col("c")).alias("hits"))
+             .filter(F.col("recommended") > 0)
+             .withColumn("precision", F.col("hits") / F.col("recommended"))
+             .withColumn("recall", F.when(F.col("chosen") > 0, F.col("hits") / F.col("chosen"))))
+    users.write.mode("overwrite").parquet(f"{out_dir}/users")
+    users = spark.read.parquet(f"{out_dir}/users")
+    users.agg(F.avg("precision").alias("mean_precision"), F.avg("recall").alias("mean_recall")) \
+        .write.mode("overwrite").parquet(f"{out_dir}/means")
+    return users
+
+
 def record_user_runs(spark: SparkSession, c: Catalog, store: str, run_id: int, as_of: dt.date) -> DataFrame:
     """Recommend for all active users and record one run per user.
 

@@ -606,6 +606,18 @@ SELECT row_number() OVER (ORDER BY id)::INTEGER AS position,
 FROM cards"""
 
 
+MOVIE_CARD_PAGES_BY_IDS_SQL = f"""
+WITH cards AS ({MOVIE_CARDS_SQL}),
+wanted AS (SELECT DISTINCT request_id, unnest(movie_ids) AS id FROM card_requests),
+numbered AS (
+  SELECT request_id, id, row_number() OVER (PARTITION BY request_id ORDER BY id)::INTEGER AS position
+  FROM wanted WHERE id IN (SELECT id FROM cards)
+)
+SELECT n.request_id, n.position, ((n.position - 1) // 10 + 1)::INTEGER AS page, c.* EXCLUDE (position, page)
+FROM numbered n JOIN cards c USING (id)
+"""
+
+
 def _credit_list(kind: str, role: str) -> str:
     return f"""coalesce((SELECT list({{'id': e.position::BIGINT,
                           'person': (SELECT {{'id': p.id, 'name': p.name, 'popularity': p.popularity,
@@ -675,6 +687,7 @@ PUBLISH_CATALOG_SQL = ("WITH " + _ALL_TABLES_CTE + ",\ncounts AS (" + _TABLE_COU
 
 # Query name to reference SQL.
 ORACLES = {
+    "movie_card_pages_by_ids": MOVIE_CARD_PAGES_BY_IDS_SQL,
     "language_stats": LANGUAGE_STATS_SQL,
     "top_languages": TOP_LANGUAGES_SQL,
     "clean_catalog": CLEAN_CATALOG_SQL,

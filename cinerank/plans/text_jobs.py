@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,12 @@ def lemmatize_documents(docs: DataFrame, lemmas: DataFrame, words=None) -> DataF
     return tx.positions(tx.lemmatize_tokens(tokens, lemmas), "tokens", "token")
 
 
+def lemmatized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """(movie_id, position, token) of the content documents, with words replaced by their lemmas."""
+    c = Catalog(spark, root)
+    return lemmatize_documents(c.content_documents, c["lemmas"], c.words)
+
+
 # Text models: name, n-gram size, and the documents they are fitted on.
 MODELS = {"content": (1, "content_documents"), "search": (2, "search_documents")}
 
@@ -132,8 +139,24 @@ def fit_text_models(spark: SparkSession, root: str, store: str | None = None) ->
     return parts[0].unionByName(parts[1])
 
 
-def model_version(spark: SparkSession, c: Catalog, model: str) -> str:
-    """The key stored answers are filed under: the model's parameters and documents."""
-    _, doc_name = MODELS[model]
-    params = model_params(model, c.words, documents_version(getattr(c, doc_name)))
-    return hashlib.sha1(json.dumps(params, sort_keys=True, ensure_ascii=False).encode()).hexdigest()[:16]
+def use_saved_model(spark: SparkSession, c: Catalog, model: str, store: str) -> str:
+    """Take a model's idf table and vectors from ``store`` and return the model's version.
+
+    The version is a fingerprint of the parameters and the payload tables, so a
+    saved model is found by one scan, without building documents.  If there is
+    none, the model is fitted and saved first; ``_DONE`` names the finished attempt.
+    """
+    payloads = [c[name] for name in ("movie_details", "movie_credits", "movie_keywords")]
+    prints = [df.agg(tx.catalog_fingerprint(df).alias("v")).first()["v"] for df in payloads]
+    params = model_params(model, c.words, " ".join(prints))
+    version = hashlib.sha1(json.dumps(params, sort_keys=True, ensure_ascii=False).encode()).hexdigest()[:16]
+    base = f"{store}/{model}/{version}"
+    attempt = read_marker(spark, f"{base}/_DONE")
+    names = [f"{model}_idf", f"{model}_vectors"]
+    if attempt is None:
+        attempt = uuid.uuid4().hex[:12]
+        for name in names:
+            getattr(c, name).write.parquet(f"{base}/{attempt}/{name}")
+        write_marker(spark, f"{base}/_DONE", attempt)
+    c.use(**{name: spark.read.parquet(f"{base}/{attempt}/{name}") for name in names})
+    return version

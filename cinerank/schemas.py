@@ -124,6 +124,18 @@ TITLE_REQUESTS = T.StructType([
     T.StructField("date", T.StringType()),
 ])
 
+CARD_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("movie_ids", T.ArrayType(T.LongType())),
+    T.StructField("requested_at", T.TimestampNTZType()),
+])
+
+LEMMAS = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("form", T.StringType()),
+    T.StructField("lemma", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "movie_details": MOVIE_DETAILS,
     "movie_keywords": MOVIE_KEYWORDS,
@@ -133,4 +145,6 @@ TABLE_SCHEMAS = {
     "list_changes": LIST_CHANGES,
     "search_requests": SEARCH_REQUESTS,
     "title_requests": TITLE_REQUESTS,
+    "card_requests": CARD_REQUESTS,
+    "lemmas": LEMMAS,
 }

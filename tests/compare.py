@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["movie_details", "movie_keywords", "movie_credits", "viewers", "watched", "watchlist", "dislikes",
-          "ratings", "reviews", "list_changes", "search_requests", "title_requests"]
+          "ratings", "reviews", "list_changes", "search_requests", "title_requests", "card_requests", "lemmas"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -89,3 +89,32 @@ def test_recent_cutoff_and_active_window(spark):
                                      (3, dt.datetime(2025, 3, 1))], "id long, latest_activity timestamp_ntz")
     got = sorted(r["user_id"] for r in ia.active_users(viewers, dt.date(2025, 1, 1)).collect())
     assert got == [1, 3]
+
+
+def test_backtest_compares_recommendations_with_later_choices(spark):
+    import datetime as dt
+    import os
+
+    from cinerank.plans import recommend_jobs
+    from cinerank.plans.context import Catalog
+    from tests.conftest import data_root
+
+    root = os.path.join(data_root(), "sf0.01")
+    c = Catalog(spark, root)
+    start = dt.datetime(2024, 12, 1)
+    times = {"ratings": "latest_change", "reviews": "latest_change"}
+    past = {n: c[n].filter(c[n][times.get(n, "datetime_added")] < start) for n in recommend_jobs.lists_of(c)}
+    tables = {n: c[n] for n in ("movie_details", "movie_credits", "movie_keywords")} | past
+    recommended, chosen = {}, {}
+    for r in recommend_jobs.recommend(Catalog(spark, tables=tables), start.date()).collect():
+        recommended.setdefault(r["user_id"], set()).add(r["movie_id"])
+    seeds = {(r["user_id"], r["movie_id"]) for r in recommend_jobs._inputs(Catalog(spark, tables=tables), start.date(), None)[0].collect()}
+    catalog = {r["movie_id"] for r in c.movie_ids.collect()}
+    for name in ("watched", "watchlist"):
+        for r in c[name].filter(c[name]["datetime_added"] >= start).collect():
+            if r["movie_id"] in catalog and (r["user_id"], r["movie_id"]) not in seeds:
+                chosen.setdefault(r["user_id"], set()).add(r["movie_id"])
+    want = {u: (len(m), len(chosen.get(u, ())), len(m & chosen.get(u, set()))) for u, m in recommended.items()}
+    got = {r["user_id"]: (r["recommended"], r["chosen"], r["hits"])
+           for r in recommend_jobs.backtest_recommendations(spark, root).collect()}
+    assert got == want and any(hits for _, _, hits in want.values())

@@ -43,8 +43,8 @@ def test_quality_filter_bounds(spark):
     assert sorted(r["id"] for r in filter_quality(df).collect()) == [1, 2, 6]
 
 
-def _brute_search(c, text):
-    """Cosine of a text to every search document, computed in plain Python."""
+def _brute_search(c, texts, depth=10):
+    """The documents with the highest cosine to each text, computed in plain Python."""
     words = set(stop_words("russian"))
     import re
 
@@ -60,31 +60,45 @@ def _brute_search(c, text):
         norm = math.sqrt(sum(v * v for v in x.values()))
         return {t: v / norm for t, v in x.items()} if norm else {}
 
-    q = unit(grams(text))
-    scores = {m: sum(w * q.get(t, 0.0) for t, w in unit(d).items()) for m, d in docs.items()}
-    ranked = sorted(((round(s, 6), m, s) for m, s in scores.items() if s > 0), key=lambda x: (-x[0], x[1]))
-    return [(m, s) for _, m, s in ranked[:10]]
+    units = {m: unit(d) for m, d in docs.items()}
+
+    def ranking(text):
+        q = unit(grams(text))
+        scores = {m: sum(w * u.get(t, 0.0) for t, w in q.items()) for m, u in units.items()}
+        ranked = sorted(((round(s, 6), m, s) for m, s in scores.items() if s > 0), key=lambda x: (-x[0], x[1]))
+        return [(m, s) for _, m, s in ranked[:depth]]
+
+    return {text: ranking(text) for text in texts}
 
 
 def test_search_by_description_equals_brute_force(spark):
-    root = os.path.join(data_root(), "sf0.001")
+    root = os.path.join(data_root(), "sf0.01")
     c = Catalog(spark, root)
     got = search_jobs.search_by_description(spark, root)
     requests = {r["request_id"]: r["input_search"] for r in c["search_requests"].collect()}
     by_request = {}
     for r in got.collect():
         by_request.setdefault(r["request_id"], []).append((r["rank"], r["movie_id"], r["cos_sim"]))
+    assert len(by_request) > 5
+    expected = _brute_search(c, set(requests.values()))
     for rid, text in requests.items():
-        want = _brute_search(c, text) if text and text.strip(" \t\n\x0b\f\r") else []
+        want = expected[text]
         have = [(m, s) for _, m, s in sorted(by_request.get(rid, []))]
         assert [m for m, _ in have] == [m for m, _ in want], rid
         assert all(math.isclose(a, b, rel_tol=1e-9) for (_, a), (_, b) in zip(have, want))
 
 
+def _found_text(spark, root):
+    """A search text that has results."""
+    found = search_jobs.search_by_description(spark, root).agg(F.min("request_id").alias("r")).first()["r"]
+    return Catalog(spark, root)["search_requests"].filter(F.col("request_id") == found).first()["input_search"]
+
+
 def test_search_service_serves_padded_texts_from_one_ranking(spark, scratch):
-    c = Catalog(spark, os.path.join(data_root(), "sf0.001"))
+    root = os.path.join(data_root(), "sf0.01")
+    c = Catalog(spark, root)
     # Two spellings of one search, made up for the test.
-    base = c["search_requests"].filter(F.col("input_search").isNotNull()).first()["input_search"]
+    base = _found_text(spark, root)
     reqs = spark.createDataFrame([(1, base.upper(), dt.datetime(2025, 1, 1)),
                                   (2, "  " + base + " ", dt.datetime(2025, 1, 2)),
                                   (3, "   ", dt.datetime(2025, 1, 3))],
@@ -93,7 +107,7 @@ def test_search_service_serves_padded_texts_from_one_ranking(spark, scratch):
     rows = out.collect()
     one = sorted((r["rank"], r["movie_id"]) for r in rows if r["request_id"] == 1)
     two = sorted((r["rank"], r["movie_id"]) for r in rows if r["request_id"] == 2)
-    assert one == two
+    assert one and one == two
     assert not [r for r in rows if r["request_id"] == 3]
     keys = spark.read.parquet(f"{scratch}/store/model_version=*/keys")
     assert keys.count() == (1 if base.strip() else 0)
@@ -135,12 +149,12 @@ def test_blocked_parent_deletes(spark):
 
 
 def test_free_text_search_frame(spark):
-    root = os.path.join(data_root(), "sf0.001")
+    root = os.path.join(data_root(), "sf0.01")
     c = Catalog(spark, root)
-    text = c["search_requests"].filter(F.length(F.trim("input_search")) > 3).orderBy("request_id").first()["input_search"]
+    text = _found_text(spark, root)
     out = search_jobs.search_texts(c, search_jobs.query_frame(spark, [text, "   "]))
-    assert {r["request_id"] for r in out.collect()} <= {1}
-    assert out.count() == len(_brute_search(c, text))
+    assert {r["request_id"] for r in out.collect()} == {1}
+    assert out.count() == len(_brute_search(c, [text])[text])
 
 
 def test_pages_concatenate_to_the_full_order(spark):
@@ -153,7 +167,7 @@ def test_pages_concatenate_to_the_full_order(spark):
     for page in range(1, 11):
         pages += [r["id"] for r in paginate(df, order, page, 10).collect()]
     assert pages == full
-    numbered = global_row_number(df, order, num_partitions=4).orderBy("position").collect()
+    numbered = global_row_number(df, order).orderBy("position").collect()
     assert [r["id"] for r in numbered] == full and [r["position"] for r in numbered] == list(range(1, 96))
     second = paginate_per_key(df, ["k"], order, page=2, size=5).collect()
     assert {r["k"] for r in second} == {0, 1, 2} and all(6 <= r["rank"] <= 10 for r in second)
@@ -212,7 +226,7 @@ def test_hashed_search_equals_brute_force(spark):
 
     from tests.test_text_features import bucket_of
 
-    root = os.path.join(data_root(), "sf0.001")
+    root = os.path.join(data_root(), "sf0.01")
     c = Catalog(spark, root)
     words = set(stop_words("russian"))
 
@@ -234,9 +248,44 @@ def test_hashed_search_equals_brute_force(spark):
     got = {}
     for r in search_jobs.search_by_description_hashed(spark, root).collect():
         got.setdefault(r["request_id"], []).append((r["rank"], r["movie_id"]))
+    assert len(got) > 5
     for r in c["search_requests"].collect():
         q = unit(buckets(r["input_search"]))
         scores = [(m, sum(w * q.get(b, 0.0) for b, w in vm.items())) for m, vm in vec.items()]
         ranked = sorted(((round(s, 6), m) for m, s in scores if s > 0), key=lambda t: (-t[0], t[1]))[:10]
         have = [m for _, m in sorted(got.get(r["request_id"], []))]
         assert have == [m for _, m in ranked], r["request_id"]
+
+
+def test_search_pages_continue_each_other_from_a_saved_model(spark, scratch):
+    from cinerank.plans.text_jobs import use_saved_model
+
+    root = os.path.join(data_root(), "sf0.01")
+    text = _found_text(spark, root)
+    fitted, loaded = Catalog(spark, root), Catalog(spark, root)
+    version = use_saved_model(spark, fitted, "search", scratch)
+    assert use_saved_model(spark, loaded, "search", scratch) == version
+    assert "search_tf" in fitted.__dict__ and "search_tf" not in loaded.__dict__
+    rows = [(s, page, t, page) for s, t in [("description", text), ("title", "а")] for page in range(1, 60)]
+    requests = spark.createDataFrame([*rows, ("title", 99, " ", 1)], "search string, request_id long, text string, page int")
+    got = {"description": [], "title": []}
+    for r in search_jobs.search_pages(loaded, requests, page_size=3).orderBy("rank").collect():
+        assert r["page"] == r["request_id"] == (r["rank"] + 2) // 3
+        got[r["search"]].append(r["movie_id"])
+    assert got["description"] == [m for m, _ in _brute_search(loaded, [text], 177)[text]] != []
+    titles = [r["id"] for r in loaded.movies.orderBy("id").collect() if "а" in (r["title"] or "").lower()]
+    assert got["title"] == titles[:177] and len(titles) > 3
+
+
+def test_payloads_with_most_elements_are_fetched(spark):
+    from cinerank.operators.resolve import lookup_payloads
+
+    keywords = spark.createDataFrame([(1, [(5, "a"), None, None]), (1, [(7, "b"), (None, "c")]), (2, None)],
+                                     "id long, keywords array<struct<id:long,name:string>>")
+    person = "array<struct<id:long,name:string>>"
+    credits = spark.createDataFrame([(1, [(1, "x")], None), (1, [(9, "y")], [(3, "z")])],
+                                    f"id long, cast {person}, crew {person}")
+    ids = spark.createDataFrame([(1,), (1,), (2,), (3,)], "requested_id long")
+    got = {r["requested_id"]: r for r in lookup_payloads(ids, keywords, credits).collect()}
+    assert [k["name"] for k in got[1]["keywords"]] == ["b", "c"] and got[1]["cast"][0]["id"] == 9
+    assert got[2]["keywords"] is None and got[3]["cast"] is None and len(got) == 3
