@@ -19,24 +19,17 @@ rounded to 6 decimals, ties to the smaller candidate id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.operators.similarity import top_k_per_key
 
 TOP_PER_SEED = 10
 DISLIKE_THRESHOLD = 0.1
-def recommend_for_users(seeds: DataFrame, dislikes: DataFrame, seed_edges: DataFrame,
-                        top_per_seed: int = TOP_PER_SEED, dislike_mode: str = "listed",
-                        dislike_edges: DataFrame | None = None,
-                        threshold: float = DISLIKE_THRESHOLD) -> DataFrame:
-    """(user_id, movie_id, seed_id, cos_sim) for every user with seeds.
 
-    ``seed_edges`` holds (movie_id, other_id, cos_sim) from at least every seed;
-    ``dislike_edges`` the same from every recent dislike (``similar`` mode only).
-    """
-    if dislike_mode not in ("listed", "similar"):
-        raise ValueError("dislike_mode must be 'listed' or 'similar'")
+
+def best_seeds(seeds: DataFrame, seed_edges: DataFrame) -> DataFrame:
+    """(user_id, movie_id, seed_id, cos_sim): every candidate of every user with its best seed."""
     user_seed = seeds.select("user_id", F.col("movie_id").alias("seed_id")).distinct()
     edges = seed_edges.select(F.col("movie_id").alias("seed_id"), F.col("other_id").alias("movie_id"),
                               "cos_sim")
@@ -45,9 +38,23 @@ def recommend_for_users(seeds: DataFrame, dislikes: DataFrame, seed_edges: DataF
     pairs = pairs.join(own, ["user_id", "movie_id"], "left_anti")
     # The best seed of a candidate has the highest cosine (not rounded), ties
     # to the smaller seed id: the greatest (cos_sim, -seed_id).
-    best = (pairs.groupBy("user_id", "movie_id")
+    return (pairs.groupBy("user_id", "movie_id")
             .agg(F.max(F.struct(F.col("cos_sim").alias("c"), (-F.col("seed_id")).alias("s"))).alias("b"))
             .select("user_id", "movie_id", (-F.col("b.s")).alias("seed_id"), F.col("b.c").alias("cos_sim")))
+
+
+def recommend_for_users(seeds: DataFrame, dislikes: DataFrame, seed_edges: DataFrame,
+                        top_per_seed: int = TOP_PER_SEED, dislike_mode: str = "listed",
+                        dislike_edges: DataFrame | None = None,
+                        threshold: float = DISLIKE_THRESHOLD) -> DataFrame:
+    """(user_id, movie_id, seed_id, cos_sim) for every user with seeds.
+
+    ``seed_edges`` holds (movie_id, other_id, cos_sim) from at least every seed;
+    ``dislike_edges`` the same from every recent dislike (``similar`` mode only).
+    """
+    if dislike_mode not in ("listed", "similar"):
+        raise ValueError("dislike_mode must be 'listed' or 'similar'")
+    best = best_seeds(seeds, seed_edges)
     kept = top_k_per_key(best, ["user_id", "seed_id"], "movie_id", top_per_seed).drop("rank")
     disliked = dislikes.select("user_id", "movie_id").distinct()
     kept = kept.join(disliked, ["user_id", "movie_id"], "left_anti")
@@ -61,3 +68,46 @@ def recommend_for_users(seeds: DataFrame, dislikes: DataFrame, seed_edges: DataF
                  .select("user_id", "movie_id").distinct())
         kept = kept.join(close, ["user_id", "movie_id"], "left_anti")
     return kept.select("user_id", "movie_id", "seed_id", "cos_sim")
+
+
+def recommend_padded(seeds: DataFrame, dislikes: DataFrame, best: DataFrame, catalog: DataFrame,
+                     top_per_seed: int = TOP_PER_SEED) -> DataFrame:
+    """(user_id, movie_id, seed_id, cos_sim), with short lists filled up by movies of zero cosine.
+
+    ``best`` is the result of :func:`best_seeds` and ``catalog`` numbers the
+    catalog's movies by id: (movie_id, place) from 1.  A user's fillers are the
+    movies that are neither seeds nor candidates.  The user's seeds take turns
+    by ascending id, and each takes the smallest fillers left.
+
+    Fillers are read off the gaps between the places of a user's seeds and
+    candidates, so users are never paired with the whole catalog.
+    """
+    kept = top_k_per_key(best, ["user_id", "seed_id"], "movie_id", top_per_seed).drop("rank")
+    own = seeds.select("user_id", "movie_id").distinct().join(catalog, "movie_id")
+    held = kept.groupBy("user_id", "seed_id").agg(F.count(F.lit(1)).alias("held"))
+    by_seed = Window.partitionBy("user_id").orderBy("seed_id")
+    room = (own.select("user_id", F.col("movie_id").alias("seed_id")).join(held, ["user_id", "seed_id"], "left")
+            .withColumn("room", F.lit(top_per_seed) - F.coalesce("held", F.lit(0)))
+            .withColumn("last", F.sum("room").over(by_seed.rowsBetween(Window.unboundedPreceding, 0)))
+            .filter(F.col("room") > 0))
+    slots = room.select("user_id", "seed_id",
+                        F.explode(F.sequence(F.col("last") - F.col("room") + 1, F.col("last"))).alias("slot"))
+    wanted = room.groupBy("user_id").agg(F.max("last").alias("wanted"))
+
+    taken = own.select("user_id", "place").unionByName(best.join(catalog, "movie_id").select("user_id", "place"))
+    after_last = wanted.select("user_id", catalog.agg(F.max("place") + 1).scalar().alias("place"))
+    by_place = Window.partitionBy("user_id").orderBy("place")
+    gaps = (taken.join(wanted.select("user_id"), "user_id", "left_semi").unionByName(after_last)
+            .withColumn("before", F.coalesce(F.lag("place").over(by_place), F.lit(0)))
+            .withColumn("skipped", F.row_number().over(by_place) - 1)
+            .withColumn("free_before", F.col("before") - F.col("skipped"))
+            .join(wanted, "user_id")
+            .filter((F.col("place") > F.col("before") + 1) & (F.col("free_before") < F.col("wanted"))))
+    last = F.least(F.col("place") - 1, F.col("before") + F.col("wanted") - F.col("free_before"))
+    fillers = (gaps.withColumn("filler", F.explode(F.sequence(F.col("before") + 1, last)))
+               .select("user_id", (F.col("filler") - F.col("skipped")).alias("slot"), F.col("filler").alias("place")))
+    filled = (slots.join(fillers, ["user_id", "slot"]).join(catalog, "place")
+              .select("user_id", "movie_id", "seed_id", F.lit(0.0).alias("cos_sim")))
+    return (kept.select("user_id", "movie_id", "seed_id", "cos_sim").unionByName(filled)
+            .join(dislikes.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
+            .select("user_id", "movie_id", "seed_id", "cos_sim"))

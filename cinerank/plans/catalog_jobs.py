@@ -19,7 +19,7 @@ from cinerank.operators.quality import repeated_keys
 from cinerank.operators.resolve import lookup_payloads, resolve_titles
 from cinerank.plans.context import Catalog
 from cinerank.schemas import MOVIE, MOVIE_CREDITS, MOVIE_DETAILS, MOVIE_KEYWORDS
-from cinerank.session import new_run_dir, path_exists, read_marker, write_marker
+from cinerank.session import new_run_dir, read_marker, write_marker
 from cinerank.sources.files import scan_csv, scan_json_array, sink_csv, sink_json_array
 
 CATALOG_TABLES = ["movie", "genre", "company", "keyword", "person", "cast", "crew",
@@ -63,7 +63,7 @@ def clean_catalog(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Cleaned movie payloads; the kept ids are written as a one-column list."""
     c = Catalog(spark, root)
     out_dir = out_dir or new_run_dir(spark, "clean-catalog")
-    c.movie_ids.select(F.col("movie_id").alias("id")).write.mode("overwrite").parquet(f"{out_dir}/kept_ids")
+    c.movie_ids.select(F.col("movie_id").alias("id")).write.parquet(f"{out_dir}/kept_ids")
     return c.clean
 
 
@@ -83,8 +83,8 @@ def _dimension_job(spark, root, which: str, prefix: str, out_dir: str | None) ->
     c = Catalog(spark, root)
     table, bridge = getattr(c, which)
     out_dir = out_dir or new_run_dir(spark, f"normalize-{which}")
-    table.write.mode("overwrite").parquet(f"{out_dir}/{prefix}")
-    bridge.write.mode("overwrite").parquet(f"{out_dir}/{prefix}_movie")
+    table.write.parquet(f"{out_dir}/{prefix}")
+    bridge.write.parquet(f"{out_dir}/{prefix}_movie")
     return cat.dimension_with_names(spark.read.parquet(f"{out_dir}/{prefix}"),
                                     spark.read.parquet(f"{out_dir}/{prefix}_movie"), prefix)
 
@@ -113,7 +113,7 @@ def normalize_credits(spark: SparkSession, root: str, out_dir: str | None = None
     out_dir = out_dir or new_run_dir(spark, "normalize-credits")
     tables = {"cast": cr.cast_table(c.credit_rows), "crew": cr.crew_table(c.credit_rows), "person": c.person}
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
     return c.credit_rows
 
 
@@ -129,15 +129,15 @@ def run_catalog_etl(spark: SparkSession, c: Catalog, out_dir: str) -> DataFrame:
     attempt = uuid.uuid4().hex[:12]
     base = f"{out_dir}/attempts/{attempt}"
     staged = f"{base}/staged/movie_details_clean"
-    cat.clean_catalog(c["movie_details"]).write.mode("overwrite").parquet(staged)
+    cat.clean_catalog(c["movie_details"]).write.parquet(staged)
     clean = spark.read.schema(MOVIE_DETAILS).parquet(staged)
-    clean.select("id").write.mode("overwrite").parquet(f"{base}/staged/kept_ids")
+    clean.select("id").write.parquet(f"{base}/staged/kept_ids")
     staged_catalog = Catalog(spark, tables=c.tables, stop_word_list=c.words)
     staged_catalog.use(clean=clean)
     counts = []
     for name, df in catalog_tables(staged_catalog).items():
         path = f"{base}/tables/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     write_marker(spark, f"{out_dir}/_DONE", attempt)
     return spark.createDataFrame(counts, "table string, rows bigint")
@@ -162,7 +162,7 @@ def read_catalog_output(spark: SparkSession, out_dir: str) -> dict[str, DataFram
     return {n: spark.read.parquet(f"{base}/tables/{n}") for n in CATALOG_TABLES}
 
 
-def publish_check(tables: dict[str, DataFrame], published: dict[str, DataFrame | None]) -> DataFrame:
+def publish_check(tables: dict[str, DataFrame], published: dict[str, DataFrame]) -> DataFrame:
     """(table, problem, rows) for repeated keys and dangling references."""
     problems = []
     for name in CATALOG_TABLES:
@@ -187,29 +187,79 @@ def publish_check(tables: dict[str, DataFrame], published: dict[str, DataFrame |
     return out
 
 
+def _store_parts(spark: SparkSession, store: str) -> list[str]:
+    return (read_marker(spark, f"{store}/_PARTS") or "").split()
+
+
+def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """The ten tables of a catalog store; an empty mapping when nothing is published.
+
+    A store is a list of parts, each a folder with ten tables.  A change to the
+    store writes a part of its own and then names it in the list, so one that
+    fails on the way is never seen and can be repeated.
+    """
+    found: dict[str, DataFrame] = {}
+    for part in _store_parts(spark, store):
+        for name in CATALOG_TABLES:
+            rows = spark.read.parquet(f"{store}/{part}/{name}").drop("change")
+            found[name] = found[name].unionByName(rows) if name in found else rows
+    return found
+
+
 def publish_catalog_tables(spark: SparkSession, tables: dict[str, DataFrame], store: str) -> DataFrame:
     """Append the ten tables to the store, parents first, unless a check fails.
 
     Returns (table, rows, status).  When any key repeats (within the input or
     against published rows) or a child row has no parent, nothing is appended
-    and the problems are written to ``store/_blocked``.
+    and the problems are written to a new folder in ``store/_blocked``.
     """
-    published = {n: (spark.read.parquet(f"{store}/{n}") if path_exists(spark, f"{store}/{n}") else None)
-                 for n in CATALOG_TABLES}
-    problems = publish_check(tables, published)
-    found = problems.limit(1).count() > 0
-    if found:
-        problems.write.mode("overwrite").parquet(f"{store}/_blocked")
+    problems = publish_check(tables, read_store(spark, store))
+    attempt = uuid.uuid4().hex
+    if not problems.isEmpty():
+        problems.write.parquet(f"{store}/_blocked/{attempt}")
         return spark.createDataFrame([(n, 0, "blocked") for n in PUBLISH_ORDER],
                                      "table string, rows bigint, status string")
     counts = []
     for name in PUBLISH_ORDER:
-        df = tables[name]
-        df.write.mode("append").parquet(f"{store}/{name}")
-        counts.append((name, df.count(), "appended"))
+        tables[name].write.parquet(f"{store}/{attempt}/{name}")
+        counts.append((name, spark.read.parquet(f"{store}/{attempt}/{name}").count(), "appended"))
+    write_marker(spark, f"{store}/_PARTS", " ".join([*_store_parts(spark, store), attempt]))
     return spark.createDataFrame(counts, "table string, rows bigint, status string")
 
 
+def _refreshed(old: DataFrame, new: DataFrame, key: list[str], movies: DataFrame) -> DataFrame:
+    """The rows of a table after a refresh; ``change`` says inserted, updated or kept."""
+    columns = new.columns
+    both = (old.select(*key, F.struct(*columns).alias("_old"))
+            .join(new.select(*key, F.struct(*columns).alias("_new")), key, "full"))
+    if "movie_id" in key:  # the newer fetch lists all credits and links of its movies
+        gone = both.filter("_new IS NULL").join(movies.select(F.col("id").alias("movie_id")), "movie_id", "left_anti")
+        both = both.filter("_new IS NOT NULL").unionByName(gone)
+    change = (F.when(F.col("_old").isNull(), "inserted")
+              .when(F.col("_new").isNull() | F.col("_old").eqNullSafe(F.col("_new")), "kept").otherwise("updated"))
+    return both.select(F.coalesce("_new", "_old").alias("_row"), change.alias("change")).select("_row.*", "change")
+
+
+def refresh_catalog_tables(spark: SparkSession, tables: dict[str, DataFrame], store: str) -> DataFrame:
+    """Bring a catalog store up to date with the ten tables of a newer fetch.
+
+    Returns (table, inserted, updated, deleted, rows).  New keys are inserted
+    and known keys take the newer row.  Credits and links that the newer fetch
+    no longer has are deleted if it has their movie; all other rows stay.
+    """
+    published, attempt, counts = read_store(spark, store), uuid.uuid4().hex, []
+    for name in PUBLISH_ORDER:
+        old = published.get(name, tables[name].limit(0))
+        path = f"{store}/{attempt}/{name}"
+        _refreshed(old, tables[name], TABLE_KEYS[name], tables["movie"]).write.parquet(path)
+        done = spark.read.parquet(path).agg(
+            F.count_if(F.col("change") == "inserted"), F.count_if(F.col("change") == "updated"), F.count(F.lit(1))).first()
+        inserted, updated, rows = done
+        counts.append((name, inserted, updated, old.count() - (rows - inserted), rows))
+    write_marker(spark, f"{store}/_PARTS", attempt)
+    return spark.createDataFrame(counts, "table string, inserted bigint, updated bigint, deleted bigint, rows bigint")
+
+
 def publish_catalog(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the catalog ETL, then publish its ten tables to a new store."""
     out_dir = out_dir or new_run_dir(spark, "publish-catalog")
@@ -226,7 +276,7 @@ def export_movies_csv(spark: SparkSession, root: str, out_dir: str | None = None
     """
     out_dir = out_dir or new_run_dir(spark, "export-movies")
     movies = Catalog(spark, root).movies
-    sink_csv(movies, f"{out_dir}/movies_csv", mode="overwrite")
+    sink_csv(movies, f"{out_dir}/movies_csv", mode="errorifexists")
     return movies
 
 
@@ -240,7 +290,7 @@ def export_payload_json(spark: SparkSession, root: str, out_dir: str | None = No
     """Movie detail payloads written as bounded JSON array files and read back."""
     out_dir = out_dir or new_run_dir(spark, "export-payloads")
     details = Catalog(spark, root)["movie_details"]
-    sink_json_array(details, f"{out_dir}/movie_details_json", max_records=max_records, mode="overwrite")
+    sink_json_array(details, f"{out_dir}/movie_details_json", max_records=max_records, mode="errorifexists")
     return scan_json_array(spark, f"{out_dir}/movie_details_json", schema=MOVIE_DETAILS)
 
 
@@ -252,17 +302,17 @@ def fetch_payloads(spark: SparkSession, root: str, out_dir: str | None = None) -
     """
     out_dir = out_dir or new_run_dir(spark, "fetch-payloads")
     c = Catalog(spark, root)
-    c.movie_ids.select(F.col("movie_id").alias("id")).write.mode("overwrite").parquet(f"{out_dir}/kept_ids")
+    c.movie_ids.select(F.col("movie_id").alias("id")).write.parquet(f"{out_dir}/kept_ids")
     ids = spark.read.parquet(f"{out_dir}/kept_ids").select(F.col("id").alias("requested_id"))
     found = lookup_payloads(ids, c["movie_keywords"], c["movie_credits"])
-    found.write.mode("overwrite").parquet(f"{out_dir}/payloads")
+    found.write.parquet(f"{out_dir}/payloads")
     found = spark.read.parquet(f"{out_dir}/payloads")
     kw = found.select(F.when(F.col("keywords").isNotNull(), F.col("requested_id")).alias("id"),
                       "keywords")
     credits = found.select(F.when(F.col("cast").isNotNull() | F.col("crew").isNotNull(),
                                   F.col("requested_id")).alias("id"), "cast", "crew")
-    sink_json_array(kw, f"{out_dir}/keywords_json", mode="overwrite")
-    sink_json_array(credits, f"{out_dir}/credits_json", mode="overwrite")
+    sink_json_array(kw, f"{out_dir}/keywords_json", mode="errorifexists")
+    sink_json_array(credits, f"{out_dir}/credits_json", mode="errorifexists")
     return found
 
 
@@ -293,8 +343,8 @@ def resolve_title_ids(spark: SparkSession, root: str, titles_csv: str, out_dir:
     """(line_no, movie_id) of a CSV title list (name, date); also written as CSV (id, NULL when unresolved)."""
     out_dir = out_dir or new_run_dir(spark, "resolve-titles")
     resolved = resolve_titles(read_title_list(spark, titles_csv), Catalog(spark, root)["movie_details"])
-    resolved.write.mode("overwrite").parquet(f"{out_dir}/resolved")
+    resolved.write.parquet(f"{out_dir}/resolved")
     resolved = spark.read.parquet(f"{out_dir}/resolved")
     sink_csv(resolved.orderBy("line_no").select(F.col("movie_id").alias("id")),
-             f"{out_dir}/ids_csv", null_value="NULL", mode="overwrite")
+             f"{out_dir}/ids_csv", null_value="NULL", mode="errorifexists")
     return resolved

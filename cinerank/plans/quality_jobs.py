@@ -42,5 +42,5 @@ def data_quality_report(spark: SparkSession, root: str, out_dir: str | None = No
     c = Catalog(spark, root)
     report = q.quality_report(_values(c), _unique(c), _references(c))
     out_dir = out_dir or new_run_dir(spark, "quality-report")
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    report.write.parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import interactions as ia
 from cinerank.operators.history import latest_nonempty_run_per_user, read_runs, record_run
+from cinerank.operators.ordering import global_row_number
+from cinerank.operators.ratings import recommend_from_ratings as recommend_rated
+from cinerank.operators.recommend import best_seeds, recommend_padded
 from cinerank.operators.recommend import recommend_for_users as recommend_op
 from cinerank.plans.context import Catalog
 from cinerank.schemas import LIST_NAMES
-from cinerank.session import new_run_dir
+from cinerank.session import new_run_dir, shared_dir
 
 AS_OF = dt.date(2025, 1, 1)
 BACKTEST_AS_OF = dt.date(2024, 12, 1)
@@ -89,6 +92,22 @@ def recommend_active_users_hashed(spark: SparkSession, root: str, as_of: dt.date
     return _active(spark, root, as_of, space="hashed")
 
 
+def recommend_active_users_padded(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Recommendations for active users; seeds with few similar movies are filled up with unrelated ones."""
+    c = Catalog(spark, root)
+    seeds, dislikes = _inputs(c, as_of, ia.active_users(c["viewers"], as_of))
+    best = best_seeds(seeds, c.edges_from(seeds)).checkpoint()
+    places = global_row_number(c.movie_ids, ["movie_id"], "place").select("movie_id", "place")
+    return recommend_padded(seeds, dislikes, best, places)
+
+
+def recommend_from_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted ratings of all rated catalog movies, and ten unrated ones for every rater."""
+    shared_dir(spark)
+    c = Catalog(spark, root)
+    return recommend_rated(c.catalog_movie(c["ratings"]))
+
+
 def backtest_recommendations(spark: SparkSession, root: str, as_of: dt.date = BACKTEST_AS_OF,
                              out_dir: str | None = None) -> DataFrame:
     """Recommend as of an earlier date and compare with what each user chose from then on.
@@ -116,10 +135,10 @@ def backtest_recommendations(spark: SparkSession, root: str, as_of: dt.date = BA
              .filter(F.col("recommended") > 0)
              .withColumn("precision", F.col("hits") / F.col("recommended"))
              .withColumn("recall", F.when(F.col("chosen") > 0, F.col("hits") / F.col("chosen"))))
-    users.write.mode("overwrite").parquet(f"{out_dir}/users")
+    users.write.parquet(f"{out_dir}/users")
     users = spark.read.parquet(f"{out_dir}/users")
     users.agg(F.avg("precision").alias("mean_precision"), F.avg("recall").alias("mean_recall")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/means")
+        .write.parquet(f"{out_dir}/means")
     return users
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinerank.operators.history import latest_nonempty_run, latest_nonempty_run_per_user, read_runs, record_run
@@ -70,7 +71,7 @@ def test_publish_twice_blocks_the_second_time(spark, sf_small, scratch):
     assert [r["table"] for r in first.collect()] == catalog_jobs.PUBLISH_ORDER
     second = catalog_jobs.publish_catalog_tables(spark, tables, f"{scratch}/store")
     assert {(r["status"], r["rows"]) for r in second.collect()} == {("blocked", 0)}
-    movie = spark.read.parquet(f"{scratch}/store/movie")
+    movie = catalog_jobs.read_store(spark, f"{scratch}/store")["movie"]
     assert movie.count() == tables["movie"].count()
 
 
@@ -80,7 +81,42 @@ def test_publish_blocks_orphans(spark, sf_small, scratch):
     tables["movie"] = tables["movie"].limit(0)
     out = catalog_jobs.publish_catalog_tables(spark, tables, f"{scratch}/store")
     assert {r["status"] for r in out.collect()} == {"blocked"}
-    assert not os.path.exists(f"{scratch}/store/movie")
+    assert catalog_jobs.read_store(spark, f"{scratch}/store") == {}
+
+
+def _small_catalog(spark, movies, links):
+    """Ten tables, empty but for movies (id, votes), one keyword and links of movies to it."""
+    tables = {n: spark.createDataFrame([], ", ".join(f"{k} long" for k in dict.fromkeys(key + extra)))
+              for n, key in catalog_jobs.TABLE_KEYS.items()
+              for extra in [["person_id"] if n in ("cast", "crew") else []]}
+    return tables | {"movie": spark.createDataFrame(movies, "id long, votes long"),
+                     "keyword": spark.createDataFrame([(5,)], "id long"),
+                     "keyword_movie": spark.createDataFrame(links, "movie_id long, keyword_id long")}
+
+
+def test_a_publish_that_failed_part_way_can_be_repeated(spark, scratch):
+    tables = _small_catalog(spark, [(1, 10)], [(1, 5)])
+    broken = F.raise_error(F.lit("disk full")).cast("long")
+    failing = tables | {"genre_movie": spark.range(1).select(F.col("id").alias("movie_id"), broken.alias("genre_id"))}
+    with pytest.raises(Exception, match="disk full"):
+        catalog_jobs.publish_catalog_tables(spark, failing, f"{scratch}/store")
+    assert catalog_jobs.read_store(spark, f"{scratch}/store") == {}
+    again = catalog_jobs.publish_catalog_tables(spark, tables, f"{scratch}/store")
+    assert {r["status"] for r in again.collect()} == {"appended"}
+
+
+def test_refresh_inserts_updates_and_deletes(spark, scratch):
+    store = f"{scratch}/store"
+    catalog_jobs.publish_catalog_tables(
+        spark, _small_catalog(spark, [(1, 10), (2, None), (3, 30)], [(1, 5), (2, 5), (3, 5)]), store)
+    newer = _small_catalog(spark, [(1, 11), (2, None), (4, 40)], [(2, 5), (4, 5)])
+    got = {r["table"]: tuple(r)[1:] for r in catalog_jobs.refresh_catalog_tables(spark, newer, store).collect()}
+    assert got["movie"] == (1, 1, 0, 4) and got["keyword_movie"] == (1, 0, 1, 3) and got["cast"] == (0, 0, 0, 0)
+    after = catalog_jobs.read_store(spark, store)
+    assert sorted(map(tuple, after["movie"].collect())) == [(1, 11), (2, None), (3, 30), (4, 40)]
+    assert sorted(map(tuple, after["keyword_movie"].collect())) == [(2, 5), (3, 5), (4, 5)]
+    same = catalog_jobs.refresh_catalog_tables(spark, newer, store).collect()
+    assert all(tuple(r)[1:4] == (0, 0, 0) for r in same)
 
 
 def _headers(spark, n):

@@ -118,3 +118,59 @@ def test_backtest_compares_recommendations_with_later_choices(spark):
     got = {r["user_id"]: (r["recommended"], r["chosen"], r["hits"])
            for r in recommend_jobs.backtest_recommendations(spark, root).collect()}
     assert got == want and any(hits for _, _, hits in want.values())
+
+
+def test_short_lists_are_filled_with_unrelated_movies(spark, sf_mid):
+    from cinerank.plans import recommend_jobs
+    from cinerank.plans.context import Catalog
+
+    c = Catalog(spark, sf_mid)
+    active = ia.active_users(c["viewers"], recommend_jobs.AS_OF)
+    seeds, dislikes = recommend_jobs._inputs(c, recommend_jobs.AS_OF, active)
+    catalog = sorted(r["movie_id"] for r in c.movie_ids.collect())
+    near = {}
+    for r in c.edges.collect():
+        near.setdefault(r["movie_id"], {})[r["other_id"]] = r["cos_sim"]
+    own, disliked = {}, {(r["user_id"], r["movie_id"]) for r in dislikes.collect()}
+    for r in seeds.collect():
+        own.setdefault(r["user_id"], set()).add(r["movie_id"])
+    plain = {(r["user_id"], r["movie_id"]): r["seed_id"]
+             for r in recommend_for_users(seeds, dislikes.limit(0), c.edges_from(seeds)).collect()}
+    want = dict(plain)
+    for user, movies in own.items():
+        free = [m for m in catalog if m not in movies and not any(m in near.get(s, {}) for s in movies)]
+        for seed in sorted(movies & set(catalog)):
+            held = sum(1 for (u, _), s in plain.items() if (u, s) == (user, seed))
+            mine, free = free[:10 - held], free[10 - held:]
+            want |= {(user, m): seed for m in mine}
+    got = recommend_jobs.recommend_active_users_padded(spark, sf_mid).collect()
+    assert {(r["user_id"], r["movie_id"]): r["seed_id"] for r in got} == {
+        k: v for k, v in want.items() if k not in disliked}
+    assert len(want) > len(plain) and len(got) == len({(r["user_id"], r["movie_id"]) for r in got})
+    assert all((r["cos_sim"] == 0) == ((r["user_id"], r["movie_id"]) not in plain) for r in got)
+
+
+def test_ratings_are_fitted_and_unrated_movies_recommended(spark, sf_mid):
+    from cinerank.plans import recommend_jobs
+    from cinerank.plans.context import Catalog
+
+    c = Catalog(spark, sf_mid)
+    given = {(r["user_id"], r["movie_id"]): r["rating"] for r in c.catalog_movie(c["ratings"]).collect()}
+    rows = recommend_jobs.recommend_from_ratings(spark, sf_mid).collect()
+    fitted = {(r["user_id"], r["movie_id"]): r["predicted_rating"] for r in rows if r["role"] == "fitted"}
+    assert fitted.keys() == given.keys()
+    mean = sum(given.values()) / len(given)
+    spread = sum((v - mean) ** 2 for v in given.values())
+    error = sum((fitted[k] - v) ** 2 for k, v in given.items())
+    assert error <= spread / 4
+    movies, lists = {m for _, m in given}, {}
+    for r in rows:
+        if r["role"] == "recommended":
+            assert (r["user_id"], r["movie_id"]) not in given and r["movie_id"] in movies
+            lists.setdefault(r["user_id"], []).append((r["rank"], -r["predicted_rating"]))
+    rated = {}
+    for user, movie in given:
+        rated.setdefault(user, set()).add(movie)
+    assert {u: len(v) for u, v in lists.items()} == {u: min(10, len(movies - m)) for u, m in rated.items()}
+    assert all([n for n, _ in sorted(v)] == list(range(1, len(v) + 1)) for v in lists.values())
+    assert all([p for _, p in sorted(v)] == sorted(p for _, p in v) for v in lists.values())
