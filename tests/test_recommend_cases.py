@@ -174,3 +174,14 @@ def test_ratings_are_fitted_and_unrated_movies_recommended(spark, sf_mid):
     assert {u: len(v) for u, v in lists.items()} == {u: min(10, len(movies - m)) for u, m in rated.items()}
     assert all([n for n, _ in sorted(v)] == list(range(1, len(v) + 1)) for v in lists.values())
     assert all([p for _, p in sorted(v)] == sorted(p for _, p in v) for v in lists.values())
+
+
+def test_seeds_take_turns_at_the_smallest_unrelated_movies(spark):
+    from cinerank.operators.recommend import recommend_padded
+
+    catalog = spark.createDataFrame([(10 * n, n) for n in range(1, 7)], "movie_id long, place int")
+    seeds = spark.createDataFrame([(1, 20), (1, 40), (1, 999)], "user_id long, movie_id long")
+    best = spark.createDataFrame([(1, 10, 20, 0.5)], "user_id long, movie_id long, seed_id long, cos_sim double")
+    disliked = spark.createDataFrame([(1, 50)], "user_id long, movie_id long")
+    got = recommend_padded(seeds, disliked, best, catalog, top_per_seed=2).collect()
+    assert sorted(tuple(r)[1:] for r in got) == [(10, 20, 0.5), (30, 20, 0.0), (60, 40, 0.0)]
