@@ -1,4 +1,4 @@
-"""Benchmark passages inside documents, found through an embedding of edit distance."""
+"""Benchmark passages inside documents, found through unchanged pieces and confirmed by edit distance."""
 
 from __future__ import annotations
 
@@ -10,117 +10,116 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.words import chunks, mixed, word_hashes
+from cinerank.llm.words import chunks, word_hashes
 
-SAMPLED = 4
-FIRST_SAMPLES = (0, 0, 1, 1, 2, 3)
-REPETITIONS = len(FIRST_SAMPLES)
-SIZE_CLASSES = (5, 8, 16)
+SHORTEST_ITEM = 5
 EDITS = 0.2
 ITEMS_PER_PASS = 20_000
-_PRIME = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FILTER_BITS = 20
+
+
+def allowed_edits(item: np.ndarray) -> int:
+    return int(EDITS * len(item))
+
+
+def windows(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each width up to ``longest``, a hash of the words that start at every place."""
+    hashes = words
+    for width in range(1, longest + 1):
+        if width > 1:
+            hashes = hashes[:-1] * _FACTOR + words[width - 1:]
+        yield width, hashes
 
 
 @dataclass
-class Sampling:
-    """One repetition: a random walk, the steps whose symbols it samples, and the items' samples.
+class Pieces:
+    """The items' pieces of one width, by hash: the item of each and its place there.
 
-    The walk reads a symbol at each step and then moves on by one or stays, as
-    the symbol and the step decide.  Two texts a few edits apart soon walk in
-    step again, so their walks differ in few places.
+    An item that may have k edits is cut into k + 1 pieces.  Each edit touches
+    one piece at most, so every passage within k edits holds a piece unchanged.
     """
 
-    moves: np.ndarray
-    samples: list[int]
-    filters: list[np.ndarray]
-    signatures: np.ndarray
+    filter: np.ndarray
+    hashes: np.ndarray
     items: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
-    def of(cls, items: list[np.ndarray], numbers: np.ndarray, steps: int, seed: int) -> Sampling:
-        random = np.random.Generator(np.random.PCG64(seed))
-        moves = random.integers(0, 2**62, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        first = FIRST_SAMPLES[seed % REPETITIONS]  # early, so that most windows drop out after few steps
-        later = random.choice(np.arange(first + 1, steps), min(SAMPLED, steps - first) - 1, replace=False)
-        samples = [first, *sorted(later.tolist())]
-        new = cls(moves, samples, [np.ones(1 << 16, dtype=bool) for _ in samples], np.zeros(0, np.uint64), numbers)
-        words = np.concatenate(items)
-        at = np.cumsum([0, *(len(i) for i in items[:-1])])
-        filters = []
-        for k in range(len(samples)):
-            _, signatures = new.walk(words, at, k + 1)
-            filters.append(np.zeros(1 << 16, dtype=bool))
-            filters[-1][signatures >> np.uint64(48)] = True
-        new.filters = filters
-        order = np.argsort(signatures, kind="stable")
-        new.signatures, new.items = signatures[order], numbers[order]
-        return new
-
-    def walk(self, words: np.ndarray, at: np.ndarray, samples: int = SAMPLED) -> tuple[np.ndarray, np.ndarray]:
-        """Signatures of the windows that start ``at`` these words; windows unlike any item drop out on the way."""
-        place, signatures, taken = at, np.zeros(len(at), dtype=np.uint64), 0
-        chosen = self.samples[:samples]
-        for step in range(chosen[-1] + 1):
-            symbols = words[place]
-            if step == chosen[taken]:
-                signatures = mixed(signatures * _PRIME + symbols)
-                like = self.filters[taken][signatures >> np.uint64(48)]
-                at, place, signatures, symbols = at[like], place[like], signatures[like], symbols[like]
-                taken += 1
-            place = place + ((symbols * self.moves[step]) >> np.uint64(63)).astype(np.int64)
-        return at, signatures
-
-    def candidates(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int]]:
-        at, signatures = self.walk(words, at)
-        first = np.searchsorted(self.signatures, signatures)
-        last = np.searchsorted(self.signatures, signatures, side="right")
-        for place, a, b in zip(at[first < last].tolist(), first[first < last].tolist(), last[first < last].tolist(),
-                               strict=True):
-            yield from ((place, item) for item in self.items[a:b].tolist())
-
-
-def samplings(items: list[np.ndarray]) -> list[Sampling]:
-    """Six repetitions for each class of item sizes; a walk takes as many steps as its class's shortest item has words."""
-    sizes = np.array([len(i) for i in items])
-    found = []
-    for steps, longer in zip(SIZE_CLASSES, (*SIZE_CLASSES[1:], np.inf), strict=True):
-        numbers = np.flatnonzero((sizes >= steps) & (sizes < longer))
-        if len(numbers):
-            found += [Sampling.of([items[n] for n in numbers], numbers, steps, REPETITIONS * steps + r)
-                      for r in range(REPETITIONS)]
-    return found
+    def of(cls, found: list[tuple[np.uint64, int, int]]) -> Pieces:
+        hashes, items, offsets = (np.array(c, t) for c, t in zip(zip(*found, strict=True), (np.uint64, int, int), strict=True))
+        order = np.argsort(hashes, kind="stable")
+        known = np.zeros(1 << _FILTER_BITS, dtype=bool)
+        known[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        return cls(known, hashes[order], items[order], offsets[order])
+
+    def inside(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(place, item, place in the item) of each window that equals a piece."""
+        at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
+        first = np.searchsorted(self.hashes, hashes[at])
+        last = np.searchsorted(self.hashes, hashes[at], side="right")
+        like = first < last
+        for place, a, b in zip(at[like].tolist(), first[like].tolist(), last[like].tolist(), strict=True):
+            for k in range(a, b):
+                yield place, int(self.items[k]), int(self.offsets[k])
+
+
+def pieces(items: list[np.ndarray]) -> dict[int, Pieces]:
+    """All items' pieces by their width in words, which is from two to five."""
+    found: dict[int, list] = {}
+    for number, item in enumerate(items):
+        if len(item) >= SHORTEST_ITEM:
+            count = allowed_edits(item) + 1
+            cuts = [k * len(item) // count for k in range(count + 1)]
+            hashes = dict(windows(item, -(-len(item) // count)))
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                found.setdefault(b - a, []).append((hashes[b - a][a], number, a))
+    return {width: Pieces.of(f) for width, f in found.items()}
+
+
+def distances(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """Word insertions, deletions and changes between an item and each start of a passage, the empty one first."""
+    places = np.arange(len(passage) + 1)
+    row = places.copy()
+    for number, word in enumerate(item, start=1):
+        change = np.minimum(row[:-1] + (passage != word), row[1:] + 1)
+        row = np.minimum.accumulate(np.concatenate(([number], change)) - places) + places
+    return row
 
 
 def edits(item: np.ndarray, passage: np.ndarray, most: int) -> int | None:
-    """Word insertions, deletions and changes between an item and the closest start of a passage; None above ``most``."""
+    """Edits between an item and the closest start of a passage; None above ``most``."""
     if np.array_equal(item, passage[:len(item)]):
         return 0
     if np.isin(item, passage).sum() < len(item) - most:
         return None
-    places = np.arange(len(passage) + 1)
-    row = places.copy()
-    for number, word in enumerate(item, start=1):
-        change = np.minimum(row[:-1] + (passage != word), row[1:] + 1)
-        row = np.minimum.accumulate(np.concatenate(([number], change)) - places) + places
-    return int(row.min()) if row.min() <= most else None
+    fewest = int(distances(item, passage).min())
+    return fewest if fewest <= most else None
 
 
 def matches_in(words: np.ndarray, first: np.ndarray, items: list[np.ndarray],
-               walks: list[Sampling]) -> dict[tuple[int, int], tuple[int, int]]:
-    """For each (text, item) that match: the fewest edits and the passage's first word in the text."""
-    padded = np.concatenate((words, np.zeros(40, np.uint64)))
-    seen, best = set(), {}
-    for walk in walks:
-        for place, item in walk.candidates(padded, np.arange(len(words))):
-            if (place, item) in seen:
-                continue
-            seen.add((place, item))
+               known: dict[int, Pieces]) -> dict[tuple[int, int], tuple[int, int]]:
+    """For each (text, item) that match: the fewest edits and the passage's first word in the text.
+
+    From each unchanged piece, the rest of the item is compared with the words
+    after it and, backwards, with the words before it.
+    """
+    best: dict[tuple[int, int], tuple[int, int]] = {}
+    for width, hashes in windows(words, min(max(known, default=0), len(words))):
+        for place, number, offset in known[width].inside(hashes) if width in known else ():
             text = int(np.searchsorted(first, place, side="right")) - 1
-            most = int(EDITS * len(items[item]))
-            passage = words[place:min(place + len(items[item]) + most, first[text + 1])]
-            found = edits(items[item], passage, most)
-            if found is not None:
-                best[text, item] = min(best.get((text, item), (found, place)), (found, place))
+            begin, end = int(first[text]), int(first[text + 1])
+            if place + width > end or best.get((text, number)) == (0, place - offset):
+                continue
+            item, most = items[number], allowed_edits(items[number])
+            after = edits(item[offset + width:], words[place + width:min(end, place + len(item) - offset + most)], most)
+            if after is None:
+                continue
+            head, back = item[:offset][::-1], words[max(begin, place - offset - most):place][::-1]
+            before = edits(head, back, most - after)
+            if before is not None:
+                start = place - int(np.flatnonzero(distances(head, back) == before)[-1])
+                best[text, number] = min(best.get((text, number), (before + after, start)), (before + after, start))
     return {(t, i): (e, int(p - first[t])) for (t, i), (e, p) in best.items()}
 
 
@@ -133,14 +132,14 @@ def _item_passes(benchmark: DataFrame):
         if rows:
             words, first = word_hashes(pa.array([r.text for r in rows], pa.string()))
             split = np.split(words, first[1:-1])
-            yield benchmark.sparkSession.sparkContext.broadcast(([r.item_id for r in rows], split, samplings(split)))
+            yield benchmark.sparkSession.sparkContext.broadcast(([r.item_id for r in rows], split, pieces(split)))
 
 
 def _matches(known):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, items, walks = known.value
+        ids, items, parts = known.value
         for batch in chunks(batches):
-            found = matches_in(*word_hashes(batch.column("text")), items, walks)
+            found = matches_in(*word_hashes(batch.column("text")), items, parts)
             docs = batch.column("doc_id").take(pa.array([t for t, _ in found], pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [docs, pa.array([ids[i] for _, i in found], pa.int64()),
@@ -162,8 +161,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing.  Items of fewer than five words match nothing either, as such
     strings occur by chance.
 
-    Passages start at every word of every document.  An unchanged passage is
-    always found; an edited one unless an edit disturbs all six repetitions.
+    Passages may start at every word of every document, and all of them are
+    found, wherever their edits are.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, edits long, first_word long, item_words long"
@@ -175,9 +174,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _unmatched(known):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, items, walks = known.value
+        _, items, parts = known.value
         for batch in chunks(batches):
-            found = {t for t, _ in matches_in(*word_hashes(batch.column("text")), items, walks)}
+            found = {t for t, _ in matches_in(*word_hashes(batch.column("text")), items, parts)}
             yield batch.filter(pa.array([t not in found for t in range(batch.num_rows)], pa.bool_()))
     return run
 

@@ -60,3 +60,28 @@ def test_finds_planted_passages_and_leaves_clean_documents(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, _ in docs if d not in found)
     assert benchmark_matches(documents, items_table.limit(0)).collect() == []
     assert without_benchmark(documents.limit(0), items_table).collect() == []
+
+
+def test_finds_every_passage_up_to_a_fifth_of_edits(spark):
+    """Made-up passages that lack their beginning, or have as many edits as allowed, anywhere."""
+    rnd = random.Random(6)
+    words = [f"w{i}" for i in range(3000)]
+    items = [rnd.choices(words, k=rnd.choice([5, 9, 15, 37, 60])) for _ in range(60)]
+    docs, most = [], {}
+    for d in range(600):
+        item = items[d % 60]
+        passage, most[d] = list(item), len(item) // 5
+        if d % 3 == 0:
+            del passage[:most[d]]
+        elif d % 3 == 1:
+            passage[:most[d]] = ["changed"] * most[d]
+        else:
+            for _ in range(most[d]):
+                at = rnd.randrange(len(passage))
+                passage[at:at + rnd.randrange(2)] = rnd.choice([[], ["changed"]])
+        docs.append((d, " ".join(rnd.choices(words, k=rnd.randrange(50)) + passage + rnd.choices(words, k=rnd.randrange(50)))))
+    got = {(r.doc_id, r.item_id): r.edits for r in benchmark_matches(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")).collect()}
+    assert set(got) == {(d, d % 60) for d, _ in docs}
+    assert all(e <= most[d] for (d, _), e in got.items())
