@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.storage import VECTORS, sized, summed_vectors, vector_rows
+from cinerank.llm.related import deal_by_content
+from cinerank.llm.storage import VECTORS, summed_vectors, vector_rows
 from cinerank.llm.tokenizing import encode
 from cinerank.llm.words import chunks, word_hashes
 
@@ -50,17 +51,22 @@ def corpus_statistics(texts: DataFrame) -> tuple[np.ndarray, int, int, int]:
     return np.concatenate([parts[i] for i in range(SLICES)]), *parts[SLICES].tolist()
 
 
+def rarities(frequencies: np.ndarray, documents: int) -> np.ndarray:
+    """BM25's weight of each hashed term, higher for terms in fewer documents."""
+    return np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
+
+
 class Neighbours:
     """A BM25 inverted index of one shard's documents, asked by document."""
 
     def __init__(self, pairs: np.ndarray, counts: np.ndarray, lengths: np.ndarray,
                  frequencies: np.ndarray, documents: int, average: float):
-        owners, terms = pairs // TERMS, pairs % TERMS
+        owners, terms = (pairs // TERMS).astype(np.int32), (pairs % TERMS).astype(np.int32)
         held = np.bincount(terms, minlength=TERMS)
         shared = held[terms] > 1  # a term of one document leads to no other
         owners, terms, counts = owners[shared], terms[shared], counts[shared]
-        rarity = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
-        weights = rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owners] / average))
+        weights = rarities(frequencies, documents)[terms] * counts * (K1 + 1)
+        weights = (weights / (counts + K1 * (1 - B + B * lengths[owners] / average))).astype(np.float32)
         self.size = len(lengths)
         by_weight = np.lexsort((-weights, owners))
         self.query_terms = terms[by_weight]
@@ -170,14 +176,14 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = 2048, end
     unsigned 32-bit).  Every id lies in exactly one piece.  Rows that repeat
     are packed as often as they occur.
 
-    Documents are dealt evenly to shards of about 64 MB of text.  Each shard
-    has an inverted index of its own, weighted by statistics of all documents,
-    and returns unused neighbours for each seed document.
+    Documents are dealt by their content to shards of about 64 MB of text, so
+    that related ones meet.  Each shard has an inverted index of its own,
+    weighted by statistics of all documents, and returns unused neighbours for
+    each seed document.
     """
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     statistics = corpus_statistics(docs.select("text"))
-    shards = sized(spark, 1 + statistics[3] // SHARD_BYTES)
-    dealt = docs.repartition(shards, F.xxhash64("doc_id", "text")).sortWithinPartitions("doc_id")
-    dealt = dealt.select("doc_id", "text", F.spark_partition_id().alias("shard"))
+    frequencies, total, _, size = statistics
+    dealt = deal_by_content(docs, rarities(frequencies, total), total, 1 + size // SHARD_BYTES).sortWithinPartitions("doc_id")
     return dealt.mapInArrow(_packed(tokenizer, end_id, window, spark.sparkContext.broadcast(statistics)), PIECES)

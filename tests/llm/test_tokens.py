@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from cinerank.llm.packing import pack_documents
+from cinerank.llm.packing import corpus_statistics, pack_documents, rarities
+from cinerank.llm.related import deal_by_content
 from cinerank.llm.token_counts import count_tokens
 from cinerank.llm.token_files import BLOCK, pack, read_token_files, unpack, write_token_files
 from cinerank.llm.tokenizing import encode, tokenizer_path
@@ -117,5 +120,31 @@ def test_neighbours_share_a_sequence(spark):
     assert sum(len(set(p)) < len(p) for p in places.values()) > 60
 
 
+def test_neighbours_meet_whatever_the_number_of_partitions(spark):
+    table = [(i, " ".join([f"s{i % 100}"] * 3 + [f"s{i % 100}x"] * 3 + [f"n{i}y{k}" for k in range(6)])) for i in range(200)]
+    got = pack_documents(spark.createDataFrame(table, SCHEMA), tokenizer_path("byte_bpe_50k.json"), window=128).collect()
+    places = {}
+    for r in got:
+        places.setdefault(r.doc_id % 100, []).append(r.sequence_id)
+    assert sum(len(set(p)) < len(p) for p in places.values()) > 60
+
+
+def test_related_documents_share_a_shard_and_copies_are_spread(spark):
+    """Made-up documents of 40 subjects, and one document repeated under 400 ids."""
+    rnd = random.Random(3)
+    subjects = [[f"s{s}w{i}" for i in range(30)] for s in range(40)]
+    table = [(i, " ".join(rnd.choices(subjects[i % 40], k=40) + rnd.choices("abcdefgh", k=40))) for i in range(800)]
+    table += [(1000 + i, "one text that many ids have " * 8) for i in range(400)]
+    docs = spark.createDataFrame([*table, (5000, None), (5001, "")], SCHEMA)
+    frequencies, total, _, _ = corpus_statistics(docs.select("text"))
+    rows = deal_by_content(docs, rarities(frequencies, total), total, 8).withColumn("at", F.spark_partition_id()).collect()
+    assert sorted((r.doc_id, r.text) for r in rows if r.text) == sorted((i, t) for i, t in table)
+    assert len(rows) == 1202 and all(r.at == r.shard for r in rows)
+    shard = {r.doc_id: r.shard for r in rows}
+    together = [shard[i] == shard[i + 40] for i in range(760)]
+    assert sum(together) > 0.7 * len(together)
+    assert max(Counter(shard.values()).values()) < 3 * 1202 / 8 and len({shard[1000 + i] for i in range(400)}) > 1
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_path("x").startswith(os.environ["TOKENIZER_DIR"])
