@@ -14,14 +14,17 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 SHORTEST_ASSIGNED = 12
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
 # Character classes and the bits per character above which 20 characters of the class look random.
 CLASSES = (("^[0-9]+$", 3.2), ("^[0-9a-fA-F]+$", 3.0), ("", 3.6))
+# A word in one case, capitalized or in camel case, with a vowel if it is longer than four letters; a number; a version.
+_WORD = (r"(?:(?=[A-Za-z]{1,4}(?![A-Za-z])|[A-Za-z]*[AEIOUYaeiouy])(?:[A-Z]{1,12}|[A-Z]?[a-z]{1,12}(?:[A-Z][a-z]{2,12})*)"
+         r"|[0-9]{1,12}|v[0-9]{1,3})")
 # Strings that look random but are no secrets: UUIDs, ordered alphabets and digits, placeholders, paths of words.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i)0123456789|abcdefghij|example|placeholder|xxxx"
-           r"|^[A-Za-z0-9]{1,12}([/_=-]+[A-Za-z0-9]{1,12})*$")
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:0123456789|abcdefghij|example|placeholder|xxxx)"
+           rf"|^[+/_=-]*{_WORD}(?:[+/_=-]+{_WORD})*[+/_=-]*$")
 
 _SPAN = "struct<start:int,kind:int,end:int>"
 
