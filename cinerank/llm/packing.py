@@ -18,6 +18,7 @@ from cinerank.llm.words import chunks, word_hashes
 TERMS = 1 << 18
 SLICES = 64
 QUERY_TERMS = 16
+BEST = 64  # neighbours sorted at once; few windows take more
 SHARD_BYTES = 64 << 20
 K1, B = 1.2, 0.75
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
@@ -75,16 +76,23 @@ class Neighbours:
         self.owners, self.weights = owners[by_term], weights[by_term]
         self.starts = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=TERMS))))
 
-    def of(self, document: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share the document's weightiest terms, best score first."""
-        first, last = self.query_starts[document:document + 2]
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.query_terms[first:min(last, first + QUERY_TERMS)]]
-        if not spans:
-            return np.zeros(0, np.int64)
-        owners, weights = (np.concatenate([values[s] for s in spans]) for values in (self.owners, self.weights))
-        free = unused[owners]
-        found, places = np.unique(owners[free], return_inverse=True)
-        return found[np.argsort(-np.bincount(places, weights[free], len(found)), kind="stable")]
+    def of(self, document: int, unused: np.ndarray) -> Iterator[int]:
+        """Unused documents that share terms with the document, best score first.
+
+        The document's weightiest terms are asked first, and its next ones when
+        all that share those are used.
+        """
+        first, last = self.query_starts[document:document + 2].tolist()
+        for start in range(first, last, QUERY_TERMS):
+            spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.query_terms[start:min(last, start + QUERY_TERMS)]]
+            owners, weights = (np.concatenate([values[s] for s in spans]) for values in (self.owners, self.weights))
+            scores = np.bincount(owners, weights, self.size)
+            found = np.flatnonzero((scores > 0) & unused)
+            least = np.partition(scores[found], -BEST)[-BEST] if len(found) > BEST else 0
+            for part in (found[scores[found] >= least], found[scores[found] < least]):
+                for other in part[np.argsort(-scores[part], kind="stable")].tolist():
+                    if unused[other]:
+                        yield other
 
 
 def fill(sizes: np.ndarray, neighbours: Neighbours, window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -110,17 +118,14 @@ def fill(sizes: np.ndarray, neighbours: Neighbours, window: int) -> Iterator[tup
     while left:
         room = window if left >= window else 1 << (left.bit_length() - 1)
         left -= room
-        offset, candidates = 0, None
+        offset, related = 0, iter(())
         while offset < room:
-            if candidates is None or not candidates:
+            document = next(related, None)
+            if document is None:
                 while not unused[order[place]]:
                     place += 1
                 document = order[place]
-                candidates = neighbours.of(document, unused).tolist()[::-1]
-            else:
-                document = candidates.pop()
-                if not unused[document]:
-                    continue
+                related = neighbours.of(document, unused)
             length = min(room - offset, int(sizes[document] - taken[document]))
             yield document, int(taken[document]), length, sequence, offset
             taken[document] += length

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cinerank.llm.packing import corpus_statistics, pack_documents, rarities
+from cinerank.llm.packing import TERMS, Neighbours, corpus_statistics, pack_documents, rarities
 from cinerank.llm.related import deal_by_content
 from cinerank.llm.token_counts import count_tokens
 from cinerank.llm.token_files import BLOCK, pack, read_token_files, unpack, write_token_files
@@ -146,5 +146,13 @@ def test_related_documents_share_a_shard_and_copies_are_spread(spark):
     assert max(Counter(shard.values()).values()) < 3 * 1202 / 8 and len({shard[1000 + i] for i in range(400)}) > 1
 
 
+def test_neighbours_by_further_terms_follow_those_by_the_weightiest():
+    held = [range(40), range(35, 40), range(10)]
+    pairs = np.array([d * TERMS + t for d, terms in enumerate(held) for t in terms])
+    counts = np.array([40 - p % TERMS for p in pairs])
+    index = Neighbours(pairs, counts, np.array([820, 15, 355]), np.bincount(pairs % TERMS, minlength=TERMS), 100, 400.0)
+    assert list(index.of(0, np.array([False, True, True]))) == [2, 1]
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_path("x").startswith(os.environ["TOKENIZER_DIR"])
