@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import decontamination, language_model, near_duplicates, packing, secret_scan, token_counts, token_files
+from cinerank.llm.periodic_runs import periodic_runs
+from cinerank.llm.repeated_lines import without_repeated_lines
 from cinerank.llm import toxicity as toxic_texts
 from cinerank.llm.storage import small
 from cinerank.llm.tokenizing import tokenizer_path
@@ -92,6 +94,23 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, sf_dir, "documents"), percent=85)
 
 
+def document_runs(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs: how many, the longest, and digests of all runs and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("s"), (-r["period"]).alias("p"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs(documents).select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("l"),
+                                            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                                            F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", (-F.col("l.s")).alias("start"), "l.length", (-F.col("l.p")).alias("period"),
+                        F.expr("1000 * l.length div -l.p").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without the lines that ten or more of them hold, as counts and a digest of what stays."""
+    return without_repeated_lines(table(spark, sf_dir, "documents"), min_documents=10).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def without_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier trained on all labels does not reject."""
     classifier = _toxicity_classifier(spark, sf_dir, F.lit(True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,20 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sorted_buckets(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Write a frame as files that are bucketed and sorted by ``key``, so that joins on it move none of its rows.
+
+    The table's name is forgotten at once; its files stay under the shared checkpoint folder.
+    """
+    spark = df.sparkSession
+    buckets, name = sized(spark), f"{label.replace('-', '_')}_{uuid.uuid4().hex}"
+    dealt = df.repartition(buckets, key)
+    dealt.write.bucketBy(buckets, key).sortBy(key).option("path", new_run_dir(spark, label)).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def sized(spark, input_partitions: int = 0) -> int:
     """Partitions for an explicit repartitioning: the session's shuffle partitions, or more for a wider input."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), input_partitions)
