@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinerank.llm import decontamination, language_model, near_duplicates, packing, secret_scan, token_counts, token_files
 from cinerank.llm.periodic_runs import periodic_runs
+from cinerank.llm.phrases import collocations
 from cinerank.llm.repeated_lines import without_repeated_lines
 from cinerank.llm import toxicity as toxic_texts
 from cinerank.llm.storage import small
@@ -94,6 +95,11 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, sf_dir, "documents"), percent=85)
 
 
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together best."""
+    return collocations(table(spark, sf_dir, "documents"))
+
+
 def document_runs(documents: DataFrame) -> DataFrame:
     """Each document's periodic runs: how many, the longest, and digests of all runs and of the text without them."""
     longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("s"), (-r["period"]).alias("p"))))

@@ -96,9 +96,9 @@ def without_repeated_lines(documents: DataFrame, min_documents: int = 10, min_ch
     spark = documents.sparkSession
     docs = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.select("doc_id", F.xxhash64("text").alias("of"), F.split("text", "\n", -1).alias("lines"))
-    batch = F.pmod(F.monotonically_increasing_id(), F.lit(BATCHES)).alias("batch")
+    batch = F.pmod(F.monotonically_increasing_id(), F.lit(BATCHES)).cast("int").alias("batch")
     hashes = written(docs.select(
-        batch, "doc_id", "of", F.transform("lines", lambda line: line_hash(line, min_chars)).alias("hashes")), "line-hashes")
+        batch, "doc_id", "of", F.transform("lines", lambda line: line_hash(line, min_chars)).alias("hashes")), "line-hashes", "batch")
 
     runs = LineRuns(spark, min_documents)
     for number in range(BATCHES):

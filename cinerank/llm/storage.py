@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from cinerank.session import new_run_dir
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write a frame as Parquet under the shared checkpoint folder and read it back.
+def written(df: DataFrame, label: str, *partitions: str) -> DataFrame:
+    """Write a frame as Parquet under the shared checkpoint folder, by ``partitions`` if given, and read it back.
 
     A lost executor then re-reads files instead of recomputing what led to them.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.partitionBy(*partitions).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
