@@ -85,9 +85,9 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 def _counted(reached, before):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        parts, filters = [], (_bits(reached.value), before and _bits(before.value))
         for batch in chunks(batches):
-            found = _active(Words(batch), reached.value, before and before.value)
+            found = _active(Words(batch), *filters)
             parts.append(np.unique(np.concatenate(list(found)), return_counts=True))
             if len(parts) == MERGED_CHUNKS:
                 yield _summed(parts)
@@ -100,7 +100,7 @@ def _counted(reached, before):
 def _spelled(frequent):
     """The text of each frequent phrase, once per few chunks, and each language's number of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(0, dtype=np.uint64)
+        marks, known = _bits(frequent.value), np.zeros(0, dtype=np.uint64)
         for number, batch in enumerate(chunks(batches)):
             if number % MERGED_CHUNKS == 0:
                 known = np.zeros(0, dtype=np.uint64)
@@ -114,7 +114,7 @@ def _spelled(frequent):
                 if length > 1:
                     on = words.followed[places + length - 2]
                     places, phrases = places[on], words.longer(places[on], phrases[on], length)
-                held = _in(frequent.value, phrases)
+                held = _in(marks, phrases)
                 places, phrases = places[held], phrases[held]
                 fresh, first = np.unique(phrases, return_index=True)
                 new = ~np.isin(fresh, known)
@@ -129,14 +129,18 @@ def _spelled(frequent):
     return run
 
 
-def _filter_of(phrases: DataFrame) -> np.ndarray:
-    """A bit for each phrase's hash, in a vector of fixed size; Spark gathers the bits of each 64-bit part."""
+def _filter_of(phrases: DataFrame) -> bytes:
+    """A bit for each phrase's hash, in a compressed vector of fixed size; Spark gathers the bits of each 64-bit part."""
     bit = F.shiftrightunsigned("phrase", 64 - FILTER_BITS)
     parts = phrases.groupBy(F.shiftright(bit, 6).alias("part")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(phrase, {64 - FILTER_BITS}) & 63))")).alias("bits")).toPandas()
-    found = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
-    found[parts["part"].to_numpy()] = parts["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return found
+    found = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
+    found[parts["part"].to_numpy()] = parts["bits"].to_numpy(dtype=np.int64)
+    return pa.compress(found.tobytes(), "zstd", asbytes=True)
+
+
+def _bits(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 1 << (FILTER_BITS - 3), "zstd"), dtype=np.uint64)
 
 
 def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
@@ -150,28 +154,21 @@ def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
     chance cannot be frequent, as one of its parts is not.
     """
     spark = texts.sparkSession
-    state, filters = None, []
+    state = spark.createDataFrame([], "phrase long, count long, since int")
+    filters = []
     for step in range(LONGEST * SHARDS):
-        reached = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64) if state is None else _filter_of(
-            state.where((F.col("count") >= least) & (F.col("phrase").bitwiseAND(3) < LONGEST - 1)))
-        filters.append(reached)
+        reached = (F.col("count") >= least) & (F.col("phrase").bitwiseAND(3) < LONGEST - 1)
+        filters.append(spark.sparkContext.broadcast(_filter_of(state.where(reached))))
         before = filters[step - SHARDS] if step >= SHARDS else None
-        if before is not None and np.array_equal(before, reached):
+        if before and before.value == filters[step].value:
             break  # nothing became active in a whole cycle
-        shared = [f if f is None else spark.sparkContext.broadcast(f) for f in (reached, before)]
-        found = texts.where(F.col("shard") == step % SHARDS).mapInArrow(_counted(*shared), COUNTS)
+        found = texts.where(F.col("shard") == step % SHARDS).mapInArrow(_counted(filters[step], before), COUNTS)
         found = found.groupBy("phrase").agg(F.sum("count").alias("found"))
-        if state is None:
-            state = found.select("phrase", F.col("found").alias("count"), F.lit(step).alias("since"))
-        else:
-            state = state.join(found, "phrase", "full").select(
-                "phrase", (F.coalesce("count", F.lit(0)) + F.coalesce("found", F.lit(0))).alias("count"),
-                F.coalesce("since", F.lit(step)).alias("since"))
+        state = state.join(found, "phrase", "full").select(
+            "phrase", (F.coalesce("count", F.lit(0)) + F.coalesce("found", F.lit(0))).alias("count"),
+            F.coalesce("since", F.lit(step)).alias("since"))
         unfinished = F.col("since") > step - SHARDS + 1
         state = sorted_buckets(state.where((F.col("count") >= least) | unfinished), "phrase", "phrase-counts")
-        for used in shared:
-            if used is not None:
-                used.unpersist()
     return state.where(F.col("count") >= least).select("phrase", "count")
 
 
