@@ -15,8 +15,8 @@ from cinerank.llm.storage import small, sorted_buckets, written
 from cinerank.llm.words import chunks, mixed, slice_hashes, text_bytes
 
 LONGEST = 4  # words; a phrase's last two bits hold their number less one
-SHARDS = 4
-FILTER_BITS = 27
+SHARDS = 2  # more would start long phrases earlier, but rewrite the counts more often
+FILTER_BITS = 25
 MERGED_CHUNKS = 8
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[[*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]] = True
@@ -133,9 +133,9 @@ def _filter_of(phrases: DataFrame) -> bytes:
     """A bit for each phrase's hash, in a compressed vector of fixed size; Spark gathers the bits of each 64-bit part."""
     bit = F.shiftrightunsigned("phrase", 64 - FILTER_BITS)
     parts = phrases.groupBy(F.shiftright(bit, 6).alias("part")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(phrase, {64 - FILTER_BITS}) & 63))")).alias("bits")).toPandas()
+        F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(phrase, {64 - FILTER_BITS}) & 63))")).alias("bits")).toArrow()
     found = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    found[parts["part"].to_numpy()] = parts["bits"].to_numpy(dtype=np.int64)
+    found[parts["part"].to_numpy()] = parts["bits"].to_numpy()
     return pa.compress(found.tobytes(), "zstd", asbytes=True)
 
 
