@@ -12,19 +12,25 @@ The order of steps defines the result:
    (``listed``), or also every candidate close to a dislike (``similar``).
 
 Cosines are computed once per distinct seed for all users, then joined to the
-users holding that seed.  Step 2 is an aggregation with a max of an ordering
+users holding that seed.  :func:`best_per_seed` needs only the best neighbours
+of most seeds for that.  Step 2 is an aggregation with a max of an ordering
 struct, so it pre-aggregates before its shuffle; step 3 ranks by the cosine
 rounded to 6 decimals, ties to the smaller candidate id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.operators.similarity import top_k_per_key
 
 TOP_PER_SEED = 10
+DEPTH = 100  # neighbours of each seed that are read first
+SCORE_STEP = 1e-6  # scores are ranked in these steps
 DISLIKE_THRESHOLD = 0.1
 
 
@@ -56,11 +62,17 @@ def recommend_for_users(seeds: DataFrame, dislikes: DataFrame, seed_edges: DataF
         raise ValueError("dislike_mode must be 'listed' or 'similar'")
     best = best_seeds(seeds, seed_edges)
     kept = top_k_per_key(best, ["user_id", "seed_id"], "movie_id", top_per_seed).drop("rank")
+    if dislike_mode == "similar" and dislike_edges is None:
+        raise ValueError("similar mode needs cosines from the dislikes")
+    return without_dislikes(kept, dislikes, dislike_edges if dislike_mode == "similar" else None, threshold)
+
+
+def without_dislikes(kept: DataFrame, dislikes: DataFrame, dislike_edges: DataFrame | None = None,
+                     threshold: float = DISLIKE_THRESHOLD) -> DataFrame:
+    """Recommendations without a user's dislikes, and without movies close to one where ``dislike_edges`` is given."""
     disliked = dislikes.select("user_id", "movie_id").distinct()
     kept = kept.join(disliked, ["user_id", "movie_id"], "left_anti")
-    if dislike_mode == "similar":
-        if dislike_edges is None:
-            raise ValueError("similar mode needs cosines from the dislikes")
+    if dislike_edges is not None:
         close = (disliked.select("user_id", F.col("movie_id").alias("dislike_id"))
                  .join(dislike_edges.filter(F.col("cos_sim") > threshold)
                        .select(F.col("movie_id").alias("dislike_id"),
@@ -70,6 +82,36 @@ def recommend_for_users(seeds: DataFrame, dislikes: DataFrame, seed_edges: DataF
     return kept.select("user_id", "movie_id", "seed_id", "cos_sim")
 
 
+def best_per_seed(seeds: DataFrame, neighbours: Callable[[DataFrame, int], DataFrame],
+                  top_per_seed: int = TOP_PER_SEED, depth: int = DEPTH) -> DataFrame:
+    """Steps 1 to 3 from the beginnings of the seeds' neighbour lists, with the same rows as from all cosines.
+
+    ``neighbours(sources, k)`` returns the ``k`` best (movie_id, other_id, cos_sim)
+    of each source.  No pair beyond a list's end is closer than its last one.
+    So all candidates of a user above the highest end of the user's lists are
+    known, with their best seeds.  A user whose seeds all have enough of them
+    is done; the others' lists are read sixteen times as deep, and so on.
+    """
+    waiting, done = seeds.select("user_id", "movie_id").distinct(), []
+    while True:
+        lists = neighbours(waiting, depth).checkpoint()
+        last = F.when(F.count(F.lit(1)) >= depth, F.min("cos_sim") + SCORE_STEP).otherwise(F.lit(0.0))
+        own = (waiting.join(lists.groupBy("movie_id").agg(last.alias("last")), "movie_id")
+               .select("user_id", F.col("movie_id").alias("seed_id"), "last"))
+        limits = own.groupBy("user_id").agg(F.max("last").alias("limit"))
+        known = best_seeds(waiting, lists).join(limits, "user_id").filter(F.col("cos_sim") > F.col("limit"))
+        best = top_k_per_key(known, ["user_id", "seed_id"], "movie_id", top_per_seed).checkpoint()
+        held = best.groupBy("user_id", "seed_id").agg(F.count(F.lit(1)).alias("held"))
+        short = (own.join(held, ["user_id", "seed_id"], "left").join(limits, "user_id")
+                 .filter((F.col("limit") > 0) & (F.coalesce("held", F.lit(0)) < top_per_seed))
+                 .select("user_id").distinct().checkpoint())
+        done.append(best.join(short, "user_id", "left_anti").select("user_id", "movie_id", "seed_id", "cos_sim"))
+        if short.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        waiting = waiting.join(short, "user_id", "left_semi").checkpoint()
+        depth *= 16
+
+
 def recommend_padded(seeds: DataFrame, dislikes: DataFrame, best: DataFrame, catalog: DataFrame,
                      top_per_seed: int = TOP_PER_SEED) -> DataFrame:
     """(user_id, movie_id, seed_id, cos_sim), with short lists filled up by movies of zero cosine.

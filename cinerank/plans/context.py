@@ -20,6 +20,8 @@ from cinerank.operators import credits as cr
 from cinerank.operators import documents as docs
 from cinerank.operators import similarity as sim
 from cinerank.operators import text as tx
+from cinerank.operators.neighbours import nearest
+from cinerank.operators.recommend import DEPTH
 from cinerank.session import shared_dir
 from cinerank.sources.tables import load_tables
 
@@ -229,6 +231,24 @@ class Catalog:
         ids = sources.select(F.col(source_col).alias("movie_id")).distinct()
         return sim.cosine_from(self._reused(self.catalog_movie(ids)), vectors, "movie_id", term)
 
+    def nearest(self, k: int | None, sources: DataFrame | None = None, space: str = "exact",
+                above: float = 0.0) -> DataFrame:
+        """The ``k`` nearest movies of every catalog movie, or of the ``sources`` (movie_id) among them."""
+        vectors, term = self.vectors_for(space)
+        return nearest(vectors, k, sources, term, above)
+
+    @cached_property
+    def neighbour_lists(self) -> DataFrame:
+        """The nearest movies of every movie, written once for jobs that look lists up again and again."""
+        return self._reused(self.nearest(DEPTH))
+
+    def stored_nearest(self, sources: DataFrame, k: int) -> DataFrame:
+        """As :meth:`nearest`, from the written lists; only longer ones are scored anew."""
+        if k > DEPTH:
+            return self.nearest(k, sources)
+        ids = sources.select("movie_id").distinct()
+        return self.neighbour_lists.filter(F.col("rank") <= k).join(ids, "movie_id", "left_semi")
+
     def catalog_movie(self, df: DataFrame, col: str = "movie_id") -> DataFrame:
         """Rows of ``df`` whose ``col`` is a catalog movie."""
         return df.join(self.movie_ids.withColumnRenamed("movie_id", col), col, "left_semi")

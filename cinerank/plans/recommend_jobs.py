@@ -17,8 +17,13 @@ from cinerank.operators import interactions as ia
 from cinerank.operators.history import latest_nonempty_run_per_user, read_runs, record_run
 from cinerank.operators.ordering import global_row_number
 from cinerank.operators.ratings import recommend_from_ratings as recommend_rated
-from cinerank.operators.recommend import best_seeds, recommend_padded
-from cinerank.operators.recommend import recommend_for_users as recommend_op
+from cinerank.operators.recommend import (
+    DISLIKE_THRESHOLD,
+    best_per_seed,
+    best_seeds,
+    recommend_padded,
+    without_dislikes,
+)
 from cinerank.plans.context import Catalog
 from cinerank.schemas import LIST_NAMES
 from cinerank.session import new_run_dir, shared_dir
@@ -65,10 +70,22 @@ def recommend(c: Catalog, as_of: dt.date, users: DataFrame | None = None, space:
               dislike_mode: str = "listed") -> DataFrame:
     """(user_id, movie_id, seed_id, cos_sim) for ``users`` (all users when None)."""
     seeds, dislikes = _inputs(c, as_of, users)
-    seed_edges = c.edges_from(seeds, space)
-    dislike_edges = c.edges_from(dislikes, space) if dislike_mode == "similar" else None
-    return recommend_op(seeds, dislikes, seed_edges, dislike_mode=dislike_mode,
-                        dislike_edges=dislike_edges)
+    return recommend_from(c, seeds, dislikes, space, dislike_mode)
+
+
+def recommend_from(c: Catalog, seeds: DataFrame, dislikes: DataFrame, space: str = "exact",
+                   dislike_mode: str = "listed", stored: bool = False) -> DataFrame:
+    """(user_id, movie_id, seed_id, cos_sim) from each user's seeds, without what the user dislikes.
+
+    With ``stored``, neighbours come from the catalog's written lists (exact space only).
+    """
+    if dislike_mode not in ("listed", "similar"):
+        raise ValueError("dislike_mode must be 'listed' or 'similar'")
+    shared_dir(c.spark)
+    neighbours = c.stored_nearest if stored else lambda sources, k: c.nearest(k, sources, space)
+    best = best_per_seed(c.catalog_movie(seeds).checkpoint(), neighbours)
+    close = c.nearest(None, dislikes, space, DISLIKE_THRESHOLD) if dislike_mode == "similar" else None
+    return without_dislikes(best, dislikes, close)
 
 
 def recommend_for_users(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -122,7 +139,7 @@ def backtest_recommendations(spark: SparkSession, root: str, as_of: dt.date = BA
     start = ia.midnight(as_of)
     known = {n: df.filter(F.col(ia.RECENCY_COLUMN[n]) < start) for n, df in lists_of(c).items()}
     seeds, dislikes = _inputs(c, as_of, None, known)
-    recommended = recommend_op(seeds, dislikes, c.edges_from(seeds)).select("user_id", "movie_id")
+    recommended = recommend_from(c, seeds, dislikes).select("user_id", "movie_id")
     later = [c[n].filter(F.col("datetime_added") >= start).select("user_id", "movie_id")
              for n in ("watched", "watchlist")]
     chosen = (c.catalog_movie(later[0].union(later[1]).distinct())
@@ -152,7 +169,7 @@ def record_user_runs(spark: SparkSession, c: Catalog, store: str, run_id: int, a
     """
     users = ia.active_users(c["viewers"], as_of)
     seeds, dislikes = _inputs(c, as_of, users)
-    recs = recommend_op(seeds, dislikes, c.edges_from(seeds))
+    recs = recommend_from(c, seeds, dislikes)
     inputs = ia.run_inputs(seeds, dislikes).select(
         "user_id", F.lit("input").alias("role"), "movie_id",
         F.lit(None).cast("long").alias("seed_id"), F.lit(None).cast("double").alias("cos_sim"))
