@@ -90,7 +90,7 @@ def best_per_seed(seeds: DataFrame, neighbours: Callable[[DataFrame, int], DataF
     of each source.  No pair beyond a list's end is closer than its last one.
     So all candidates of a user above the highest end of the user's lists are
     known, with their best seeds.  A user whose seeds all have enough of them
-    is done; the others' lists are read sixteen times as deep, and so on.
+    is done; the others' lists are read fifty times as deep, and so on.
     """
     waiting, done = seeds.select("user_id", "movie_id").distinct(), []
     while True:
@@ -109,7 +109,7 @@ def best_per_seed(seeds: DataFrame, neighbours: Callable[[DataFrame, int], DataF
         if short.isEmpty():
             return reduce(DataFrame.unionByName, done)
         waiting = waiting.join(short, "user_id", "left_semi").checkpoint()
-        depth *= 16
+        depth *= 50
 
 
 def recommend_padded(seeds: DataFrame, dislikes: DataFrame, best: DataFrame, catalog: DataFrame,
