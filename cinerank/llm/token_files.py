@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm.storage import sized
+from cinerank.llm.storage import sized, small
 from cinerank.llm.tokenizing import encode
 from cinerank.llm.words import chunks
 
@@ -128,7 +128,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         _before("shard").orderBy("segment")).alias("segment_start"))
     starts = sizes.join(shards, "shard").select(
         "shard", "segment", (F.coalesce("shard_start", F.lit(0)) + F.coalesce("segment_start", F.lit(0))).alias("before"))
-    return segments.join(starts, ["shard", "segment"]).mapInArrow(
+    return segments.join(small(starts), ["shard", "segment"]).mapInArrow(
         _documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
