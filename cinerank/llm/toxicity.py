@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.storage import VECTORS, summed_vectors, vector_rows
-from cinerank.llm.words import chunks, slice_hashes, text_bytes
+from cinerank.llm.words import chunks, text_bytes
 
 ORDERS = (4, 5)
-FEATURES = 1 << 18
+FEATURE_BITS = 18
+FEATURES = 1 << FEATURE_BITS
+CHUNK_BYTES = 1 << 20
+FIT_PAIRS = 1 << 20  # (row, n-gram) pairs of one slice of a fitting step
 SLICES = 32
 FIT_ROWS = 12_000
 STEPS = 150
@@ -23,25 +26,42 @@ PENALTY = 1e-4
 CERTAIN = 4.0
 
 
+def _letters(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The UTF-8 bytes of each letter as one 32-bit number, with A-Z in lower case."""
+    letters = data[starts].astype(np.uint32)
+    letters[(letters >= ord("A")) & (letters <= ord("Z"))] += 32
+    sizes = np.diff(np.append(starts, len(data)))
+    for place in range(1, 4):
+        longer = np.flatnonzero(sizes > place)
+        letters[longer] = letters[longer] << np.uint32(8) | data[starts[longer] + place]
+    return letters
+
+
 def ngrams(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed character n-grams of each text, and where each text's begin (and the end).
 
     With ``wanted``, a boolean for each feature, the others are left out.
     """
     data, offsets = text_bytes(texts)
-    letters = np.flatnonzero((data & 0xC0) != 0x80)
-    bounds = np.append(letters, len(data))
-    owners = np.searchsorted(offsets, letters, side="right") - 1
-    found = []
-    for order in ORDERS:
-        if len(letters) >= order:
-            features = (slice_hashes(data, bounds[:-order], bounds[order:]) % np.uint64(FEATURES)).astype(np.int64)
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    letters = _letters(data, starts)
+    number = np.uint32 if len(texts) <= 1 << (32 - FEATURE_BITS) else np.uint64
+    owners = np.repeat(np.arange(len(texts), dtype=number), np.diff(np.searchsorted(starts, offsets)))
+    found, step = [np.zeros(0, number)], np.uint32(0x9E3779B1)
+    sums = letters
+    for order in range(2, ORDERS[-1] + 1):
+        sums = sums[:-1] * step + letters[order - 1:]
+        if order in ORDERS and len(sums):
+            mixed = (sums ^ (sums >> np.uint32(15))) * np.uint32(0x85EBCA77 + 2 * order)
+            features = (mixed ^ (mixed >> np.uint32(13))) >> np.uint32(32 - FEATURE_BITS)
             inside = owners[:len(features)] == owners[order - 1:]
             if wanted is not None:
                 inside &= wanted[features]
-            found.append(owners[:len(features)][inside] * FEATURES + features[inside])
-    pairs = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
-    return pairs % FEATURES, np.searchsorted(pairs, np.arange(len(texts) + 1) * FEATURES)
+            found.append(owners[:len(features)][inside] << number(FEATURE_BITS) | features[inside])
+    pairs = np.sort(np.concatenate(found))
+    pairs = pairs[np.concatenate((np.ones(min(1, len(pairs)), bool), pairs[1:] != pairs[:-1]))]
+    sizes = np.bincount((pairs >> number(FEATURE_BITS)).astype(np.int64), minlength=len(texts))
+    return (pairs & number(FEATURES - 1)).astype(np.int32), np.concatenate(([0], np.cumsum(sizes)))
 
 
 @dataclass
@@ -60,11 +80,11 @@ class Classifier:
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, FEATURES), dtype=np.int64)
-    for batch in chunks(batches):
+    for batch in chunks(batches, size=CHUNK_BYTES):
         features, first = ngrams(batch.column("text"))
-        toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False), np.diff(first))
-        for label in (0, 1):
-            counts[label] += np.bincount(features[toxic == label], minlength=FEATURES)
+        toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False) == 1, np.diff(first))
+        of_toxic = np.bincount(features[toxic], minlength=FEATURES)
+        counts += [np.bincount(features, minlength=FEATURES) - of_toxic, of_toxic]
     yield vector_rows(dict(enumerate(counts.reshape(2 * SLICES, -1))))
 
 
@@ -72,9 +92,9 @@ def _fitted(ratios):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scale = ratios.value
         columns, sizes, labels = [], [], []
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK_BYTES):
             features, first = ngrams(batch.column("text"), scale != 0)
-            columns.append(features.astype(np.int32))
+            columns.append(features)
             sizes.append(np.diff(first))
             labels.append(batch.column("toxic").to_numpy(zero_copy_only=False))
         if labels:
@@ -86,15 +106,24 @@ def _fitted(ratios):
 
 def fit(features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression on present n-grams times ``scale``, by gradient steps with adaptive rates."""
-    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] + FIT_PAIRS, FIT_PAIRS)).clip(0, len(sizes)))
+    cuts = np.unique(np.concatenate(([0], cuts, [len(sizes)])))
+    slices = [(slice(a, b), features[ends[a]:ends[b]], np.repeat(np.arange(b - a, dtype=np.int32), sizes[a:b]))
+              for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     share = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
     parameters = np.zeros(FEATURES + 1)
     parameters[-1] = np.log(share / (1 - share))
     speed, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
-        margins = np.bincount(rows, (parameters[:-1] * scale)[features], len(sizes)) + parameters[-1]
-        errors = 1 / (1 + np.exp(-np.clip(margins, -500, 500))) - labels
-        slope = np.append(np.bincount(features, errors[rows], FEATURES) * scale, errors.sum()) / len(sizes)
+        scaled, slope = parameters[:-1] * scale, np.zeros(FEATURES + 1)
+        for part, columns, rows in slices:
+            margins = np.bincount(rows, scaled[columns], part.stop - part.start) + parameters[-1]
+            errors = 1 / (1 + np.exp(-np.clip(margins, -500, 500))) - labels[part]
+            slope[:-1] += np.bincount(columns, errors[rows], FEATURES)
+            slope[-1] += errors.sum()
+        slope[:-1] *= scale
+        slope /= len(sizes)
         slope[:-1] += PENALTY * parameters[:-1]
         speed = 0.9 * speed + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
@@ -142,6 +171,6 @@ def toxicity(classifier: Classifier, text: Column | str) -> Column:
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        return pd.Series(np.concatenate([classifier.scores(b.column("text")) for b in chunks([batch])] or [np.zeros(0)]))
+        return pd.Series(np.concatenate([classifier.scores(b.column("text")) for b in chunks([batch], size=CHUNK_BYTES)] or [np.zeros(0)]))
 
     return score(text)

@@ -26,7 +26,7 @@ _powers: dict[int, np.ndarray] = {}
 def _powers_of(base: int, n: int) -> np.ndarray:
     """base**0 .. base**n modulo 2**64."""
     if base not in _powers or len(_powers[base]) <= n:
-        steps = np.full(max(n, CHUNK_BYTES) + 1, base, dtype=np.uint64)
+        steps = np.full((1 << max(n - 1, 1).bit_length()) + 1, base, dtype=np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps)
     return _powers[base][:n + 1]
@@ -41,8 +41,8 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about 4 MB of text, so that temporary arrays stay small."""
+def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``size`` bytes of text (4 MB by default), so that temporary arrays stay small."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -50,7 +50,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 
