@@ -21,6 +21,7 @@ QUERY_TERMS = 16
 BEST = 64  # neighbours sorted at once; few windows take more
 SHARD_BYTES = 64 << 20
 K1, B = 1.2, 0.75
+CHUNK_BYTES = 1 << 20
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
@@ -29,12 +30,12 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words, first = word_hashes(texts)
     owners = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(first))
     pairs, counts = np.unique(owners * TERMS + (words % np.uint64(TERMS)).astype(np.int64), return_counts=True)
-    return pairs, counts, np.diff(first)
+    return pairs, counts.astype(np.int32), np.diff(first)
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found, totals = np.zeros(TERMS, dtype=np.int64), np.zeros(3, dtype=np.int64)
-    for batch in chunks(batches):
+    for batch in chunks(batches, size=CHUNK_BYTES):
         pairs, _, lengths = _terms(batch.column("text"))
         found += np.bincount(pairs % TERMS, minlength=TERMS)
         totals += [len(lengths), lengths.sum(), pc.sum(pc.binary_length(batch.column("text"))).as_py() or 0]
@@ -60,14 +61,13 @@ def rarities(frequencies: np.ndarray, documents: int) -> np.ndarray:
 class Neighbours:
     """A BM25 inverted index of one shard's documents, asked by document."""
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray, lengths: np.ndarray,
+    def __init__(self, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray,
                  frequencies: np.ndarray, documents: int, average: float):
-        owners, terms = (pairs // TERMS).astype(np.int32), (pairs % TERMS).astype(np.int32)
         held = np.bincount(terms, minlength=TERMS)
         shared = held[terms] > 1  # a term of one document leads to no other
         owners, terms, counts = owners[shared], terms[shared], counts[shared]
-        weights = rarities(frequencies, documents)[terms] * counts * (K1 + 1)
-        weights = (weights / (counts + K1 * (1 - B + B * lengths[owners] / average))).astype(np.float32)
+        weights = rarities(frequencies, documents).astype(np.float32)[terms] * counts.astype(np.float32) * np.float32(K1 + 1)
+        weights /= counts + (K1 * (1 - B + B * lengths / average)).astype(np.float32)[owners]
         self.size = len(lengths)
         by_weight = np.lexsort((-weights, owners))
         self.query_terms = terms[by_weight]
@@ -134,15 +134,23 @@ def fill(sizes: np.ndarray, neighbours: Neighbours, window: int) -> Iterator[tup
         sequence += 1
 
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """The parts as one array; the list is emptied, so that its memory is free again."""
+    whole = np.concatenate(parts)
+    parts.clear()
+    return whole
+
+
 def _packed(tokenizer: str, end_id: int, window: int, statistics):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies, documents, words, _ = statistics.value
         end = np.array([end_id], dtype="<u4").tobytes()
-        ids, texts, pairs, counts, lengths, shard = [], [], [], [], [], 0
-        for batch in chunks(batches):
+        ids, texts, owners, terms, counts, lengths, shard = [], [], [], [], [], [], 0
+        for batch in chunks(batches, size=CHUNK_BYTES):
             shard = batch.column("shard")[0].as_py()
             own = _terms(batch.column("text"))
-            pairs.append(own[0] + len(ids) * TERMS)
+            owners.append((own[0] // TERMS + len(ids)).astype(np.int32))
+            terms.append((own[0] % TERMS).astype(np.int32))
             counts.append(own[1])
             lengths.append(own[2])
             ids += batch.column("doc_id").to_pylist()
@@ -150,8 +158,7 @@ def _packed(tokenizer: str, end_id: int, window: int, statistics):
         if not ids:
             return
         sizes = np.array([len(t) // 4 for t in texts], dtype=np.int64)
-        index = Neighbours(np.concatenate(pairs), np.concatenate(counts), np.concatenate(lengths),
-                           frequencies, documents, max(1.0, words / documents))
+        index = Neighbours(*map(_joined, (owners, terms, counts, lengths)), frequencies, documents, max(1.0, words / documents))
         rows = []
         for document, start, length, sequence, offset in fill(sizes, index, window):
             rows.append((ids[document], start, length, int(sizes[document]), (shard << 32) + sequence, offset,

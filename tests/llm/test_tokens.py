@@ -150,7 +150,7 @@ def test_neighbours_by_further_terms_follow_those_by_the_weightiest():
     held = [range(40), range(35, 40), range(10)]
     pairs = np.array([d * TERMS + t for d, terms in enumerate(held) for t in terms])
     counts = np.array([40 - p % TERMS for p in pairs])
-    index = Neighbours(pairs, counts, np.array([820, 15, 355]), np.bincount(pairs % TERMS, minlength=TERMS), 100, 400.0)
+    index = Neighbours(pairs // TERMS, pairs % TERMS, counts, np.array([820, 15, 355]), np.bincount(pairs % TERMS, minlength=TERMS), 100, 400.0)
     assert list(index.of(0, np.array([False, True, True]))) == [2, 1]
 
 
