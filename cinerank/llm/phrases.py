@@ -17,7 +17,8 @@ from cinerank.llm.words import chunks, mixed, slice_hashes, text_bytes
 LONGEST = 4  # words; a phrase's last two bits hold their number less one
 SHARDS = 2  # more would start long phrases earlier, but rewrite the counts more often
 FILTER_BITS = 25
-MERGED_CHUNKS = 8
+CHUNK_BYTES = 1 << 20
+MERGED_CHUNKS = 16
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[[*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]] = True
 _BLANKS = np.zeros(256, dtype=bool)
@@ -78,15 +79,18 @@ def _active(words: Words, reached: np.ndarray, before: np.ndarray | None) -> Ite
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    phrases, places = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
-    counts = np.bincount(places, np.concatenate([c for _, c in parts]), len(phrases)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(counts)], names=["phrase", "count"])
+    phrases, counts = np.concatenate([p for p, _ in parts]), np.concatenate([c.astype(np.int32) for _, c in parts])
+    order = np.argsort(phrases)
+    phrases, counts = phrases[order], counts[order]
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(phrases)), bool), phrases[1:] != phrases[:-1])))
+    sums = np.add.reduceat(counts, first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(phrases[first].view(np.int64)), pa.array(sums)], names=["phrase", "count"])
 
 
 def _counted(reached, before):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, filters = [], (_bits(reached.value), before and _bits(before.value))
-        for batch in chunks(batches):
+        for batch in chunks(batches, size=CHUNK_BYTES):
             found = _active(Words(batch), *filters)
             parts.append(np.unique(np.concatenate(list(found)), return_counts=True))
             if len(parts) == MERGED_CHUNKS:
@@ -101,7 +105,7 @@ def _spelled(frequent):
     """The text of each frequent phrase, once per few chunks, and each language's number of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, known = _bits(frequent.value), np.zeros(0, dtype=np.uint64)
-        for number, batch in enumerate(chunks(batches)):
+        for number, batch in enumerate(chunks(batches, size=CHUNK_BYTES)):
             if number % MERGED_CHUNKS == 0:
                 known = np.zeros(0, dtype=np.uint64)
             words, languages = Words(batch), batch.column("lang").to_pylist()
