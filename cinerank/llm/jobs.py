@@ -118,32 +118,57 @@ def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier trained on all labels does not reject."""
+    """The documents that a classifier trained on all labels does not reject.
+
+    A null text is scored as an empty one.  Rows that repeat and other columns stay as they are.
+    """
     classifier = _toxicity_classifier(spark, sf_dir, F.lit(True))
     return docs.where(toxic_texts.toxicity(classifier, "text") < 0.5)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares at least 80% of its shingles."""
+    """One document of each group that shares at least 80% of its shingles.
+
+    Null and empty texts stay.  Rows without doc_id stay, and other columns are kept as they are.
+    """
     dropped = near_duplicates.near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(small(dropped.distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that quote no benchmark item."""
+    """The documents that quote no benchmark item.
+
+    Null and empty texts quote none.  Rows that repeat and other columns stay as they are.
+    """
     return decontamination.without_benchmark(docs, table(spark, sf_dir, "benchmark"))
 
 
 def with_secrets_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret and ``n_chars`` brought up to date."""
-    found = docs.withColumn("_secrets", secret_scan.secret_spans("text"))
-    changed = F.size("_secrets") > 0
-    text = secret_scan.redacted(F.col("text"), F.col("_secrets"))
-    return found.withColumn("text", text).withColumn(
-        "n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    ).select(docs.columns)
+    """All documents, with a mark in place of each secret and ``n_chars``, if there is one, brought up to date.
+
+    A null text stays null; rows that repeat and other columns stay as they are.
+    """
+    spans, text = _free_name(docs, "spans"), F.col("text")
+    found = docs.withColumn(spans, secret_scan.secret_spans("text"))
+    changed = F.size(spans) > 0
+    found = found.withColumn("text", secret_scan.redacted(text, F.col(spans)))
+    if "n_chars" in docs.columns:
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        found = found.withColumn("n_chars", F.when(changed, n_chars).otherwise(F.col("n_chars")))
+    return found.drop(spans)
+
+
+def _free_name(df: DataFrame, name: str) -> str:
+    """A column name that the frame does not have yet."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def packed_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, in pieces that fill sequences of 2,048 tokens."""
+    """The documents' token ids, in pieces that fill sequences of 2,048 tokens.
+
+    A null or empty text is packed as its end mark alone; other columns are left out.
+    """
     return packing.pack_documents(docs, tokenizer_path(VOCABULARY))

@@ -19,12 +19,10 @@ WINDOW = 20
 ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
 # Character classes and the bits per character above which 20 characters of the class look random.
 CLASSES = (("^[0-9]+$", 3.2), ("^[0-9a-fA-F]+$", 3.0), ("", 3.6))
-# A word in one case, capitalized or in camel case, with a vowel if it is longer than four letters; a number; a version.
-_WORD = (r"(?:(?=[A-Za-z]{1,4}(?![A-Za-z])|[A-Za-z]*[AEIOUYaeiouy])(?:[A-Z]{1,12}|[A-Z]?[a-z]{1,12}(?:[A-Z][a-z]{2,12})*)"
-         r"|[0-9]{1,12}|v[0-9]{1,3})")
-# Strings that look random but are no secrets: UUIDs, ordered alphabets and digits, placeholders, paths of words.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:0123456789|abcdefghij|example|placeholder|xxxx)"
-           rf"|^[+/_=-]*{_WORD}(?:[+/_=-]+{_WORD})*[+/_=-]*$")
+# Strings that look random but are no secrets: UUIDs, ordered alphabets and digits, placeholders; also paths of words.
+ALLOWED = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:0123456789|abcdefghij|example|placeholder|xxxx)"
+JOINTS = r"[+/_=-]+"
+CAMEL = r"(?<=[a-z])(?=[A-Z][a-z]{2})"
 
 _SPAN = "struct<start:int,kind:int,end:int>"
 
@@ -62,26 +60,41 @@ def highest_entropy(candidate: Column) -> Column:
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
 
-    def step(s: Column, at: Column) -> Column:
-        enters, leaves = F.element_at(codes, at), F.when(at > WINDOW, F.element_at(codes, at - WINDOW)).otherwise(0)
+    def step(s: Column, pair: Column) -> Column:
+        at, enters, leaves = s["at"] + 1, pair["enters"], F.coalesce(pair["leaves"], F.lit(0))
         more = F.element_at(s["counts"], enters)
         less = F.when(leaves > 0, F.element_at(s["counts"], F.greatest(leaves, F.lit(1)))).otherwise(0)
         total = F.when(enters == leaves, s["total"]).otherwise(
             s["total"] + weight(more + 1) - weight(more) + weight(less - 1) - weight(less))
         counts = F.transform(s["counts"], lambda n, i: n + (i + 1 == enters).cast("int") - (i + 1 == leaves).cast("int"))
         entropy = F.when(at >= WINDOW, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(F.lit(0.0))
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(s["best"], entropy).alias("best"))
+        return F.struct(at.alias("at"), counts.alias("counts"), total.alias("total"), F.greatest(s["best"], entropy).alias("best"))
 
-    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"),
+    start = F.struct(F.lit(0).alias("at"), F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"),
                      F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.size(codes)), start, step)["best"]
+    late = F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW), codes), 1, F.size(codes))
+    return F.aggregate(F.arrays_zip(codes.alias("enters"), late.alias("leaves")), start, step)["best"]
+
+
+def _made_of_words(candidate: Column) -> Column:
+    """Whether all parts between joints are numbers, versions or words.
+
+    A word is in one case, capitalized or in camel case, and has a vowel if it
+    is longer than four letters.  Parts are tested one by one, as one pattern
+    for them all would recurse with their number.
+    """
+    def word(part: Column) -> Column:
+        cases = F.forall(F.split(part, CAMEL), lambda w: w.rlike("^(?:[A-Z]{1,12}|[A-Z]?[a-z]{1,12})$"))
+        return ((F.length(part) <= 4) | part.rlike("[AEIOUYaeiouy]")) & cases
+
+    return F.forall(F.split(candidate, JOINTS), lambda p: p.rlike("^(?:[0-9]{1,12}|v[0-9]{1,3})?$") | word(p))
 
 
 def _looks_random(text: Column, matches: Column) -> Column:
     def random(m: Column) -> Column:
         least = reduce(lambda rest, c: F.when(m.rlike(c[0]), c[1]).otherwise(rest), reversed(CLASSES[:-1]),
                        F.lit(CLASSES[-1][1]))
-        return F.when(m.rlike(ALLOWED), False).otherwise(highest_entropy(m) >= least)
+        return F.when(m.rlike(ALLOWED) | _made_of_words(m), False).otherwise(highest_entropy(m) >= least)
 
     return F.transform(matches, random)
 
