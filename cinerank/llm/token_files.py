@@ -14,6 +14,7 @@ from cinerank.llm.tokenizing import encode
 from cinerank.llm.words import chunks
 
 BLOCK = 256
+SEGMENT_BYTES = 4 << 20
 SHARE_PACKED = 0.95
 SEGMENT = ("shard int, segment int, n_ids long, doc_ids array<long>, doc_tokens array<long>, "
            "minima binary, widths binary, starts binary, packed binary, "
@@ -73,7 +74,7 @@ def _segments(tokenizer: str, end_id: int):
         end = np.array([end_id], dtype="<u4").tobytes()
         types = {"shard": pa.int32(), "segment": pa.int32(), "doc_ids": pa.list_(pa.int64()),
                  "doc_tokens": pa.list_(pa.int64()), "n_ids": pa.int64()}
-        for number, batch in enumerate(chunks(batches)):
+        for number, batch in enumerate(chunks(batches, size=SEGMENT_BYTES)):
             texts = [encode(tokenizer, t.as_py()) + end for t in batch.column("text")]
             ids = np.frombuffer(b"".join(texts), dtype="<u4")
             row = {"shard": batch.column("shard")[0].as_py(), "segment": number, "n_ids": len(ids),

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -42,7 +42,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about ``size`` bytes of text (4 MB by default), so that temporary arrays stay small."""
+    """Cut batches into slices of about ``size`` bytes of text (1 MB by default), so that temporary arrays stay small."""
     for batch in batches:
         if not batch.num_rows:
             continue
