@@ -40,7 +40,7 @@ LAYOUTS = (
     Layout(("completion", "prompt"), (("prompt",), "completion")),
     Layout(("prompt", "response"), (("prompt",), "response")),
 )
-# Other names of the canonical roles.
+# Names of the canonical roles in layouts that call the field ``from``; other layouts keep the roles they have.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 
@@ -111,8 +111,9 @@ def _turns(layout: Layout, fields) -> Column:
 
     if len(layout.turns) == 3:
         messages, role, text = layout.turns
+        names = ROLES if role == "from" else {}
         return F.transform(fields(messages), lambda m: turn(reduce(
-            lambda rest, r: F.when(m[role] == r, ROLES[r]).otherwise(rest), ROLES, m[role]), m[text]))
+            lambda rest, r: F.when(m[role] == r, names[r]).otherwise(rest), names, m[role]), m[text]))
     question, answer = layout.turns
     asked = F.concat_ws("\n\n", *(F.nullif(fields(q).cast("string"), F.lit("")) for q in question))
     return F.array(turn(F.lit("user"), asked), turn(F.lit("assistant"), fields(answer)))

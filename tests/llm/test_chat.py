@@ -30,6 +30,7 @@ def test_formatting_is_reversible_and_marks_learned_text(spark):
 RECORDS = [
     ({"messages": [{"role": "user", "content": "q", "extra": 1}, {"role": "assistant", "content": None}], "prompt": "clash"},
      [("user", "q"), ("assistant", None)]),
+    ({"turns": [{"role": "bot", "text": "a"}]}, [("bot", "a")]),
     ({"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]}, [("user", "q"), ("assistant", "a")]),
     ({"instruction": "do", "input": "it", "output": "done"}, [("user", "do\n\nit"), ("assistant", "done")]),
     ({"instruction": "do", "input": "", "output": "done"}, [("user", "do"), ("assistant", "done")]),
