@@ -63,8 +63,9 @@ def clean_catalog(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Cleaned movie payloads; the kept ids are written as a one-column list."""
     c = Catalog(spark, root)
     out_dir = out_dir or new_run_dir(spark, "clean-catalog")
+    cleaned = c.clean  # before the ids, which then come from the same rows
     c.movie_ids.select(F.col("movie_id").alias("id")).write.parquet(f"{out_dir}/kept_ids")
-    return c.clean
+    return cleaned
 
 
 def language_stats(spark: SparkSession, root: str) -> DataFrame:
