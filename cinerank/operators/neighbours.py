@@ -118,11 +118,12 @@ def _chosen(ids: np.ndarray, others: np.ndarray, sums: np.ndarray, k: int | None
 
 
 def nearest(vectors: DataFrame, k: int | None, sources: DataFrame | None = None, term_col: str = "term",
-            above: float = 0.0, block: int = BLOCK) -> DataFrame:
+            above: float = 0.0, block: int = BLOCK, among: DataFrame | None = None) -> DataFrame:
     """(movie_id, other_id, cos_sim, rank) of each document's ``k`` best other documents with a cosine above a limit.
 
     ``vectors`` are postings (movie_id, term, weight) of unit length.  ``sources``
-    (movie_id) restricts the documents that get a list.  Scores are ranked as
+    (movie_id) restricts the documents that get a list, and ``among`` (movie_id)
+    those that may be in one.  Scores are ranked as
     in :func:`top_k_per_key`.  Without ``k`` all pairs above the limit are
     returned, unranked.
     """
@@ -130,10 +131,13 @@ def nearest(vectors: DataFrame, k: int | None, sources: DataFrame | None = None,
     whole = vectors.groupBy(F.col("movie_id").alias("id")).agg(
         F.collect_list(F.struct(F.xxhash64(term_col).alias("term"), "weight")).alias("p"))
     whole = whole.select("id", F.col("p.term").alias("terms"), F.col("p.weight").alias("weights")).checkpoint()
-    own = whole if sources is None else whole.join(
-        sources.select(F.col("movie_id").alias("id")).distinct(), "id", "left_semi")
+
+    def only(ids: DataFrame | None) -> DataFrame:
+        return whole if ids is None else whole.join(ids.select(F.col("movie_id").alias("id")).distinct(), "id", "left_semi")
+
+    own, listed = only(sources), only(among)
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    others = max(1, ceil(whole.count() / block))
+    others = max(1, ceil(listed.count() / block))
     # Few documents are still dealt to every core.
     lefts = others if others >= tasks else ceil(tasks / others) * 2
 
@@ -143,7 +147,7 @@ def nearest(vectors: DataFrame, k: int | None, sources: DataFrame | None = None,
         own_columns = [F.col(c).alias(c) for c in ("id", "terms", "weights")]  # apart from those of the other side
         return rows.select(*own_columns, side, copies).repartition(max(tasks, min(lefts * others, 8 * tasks)), "l", "r")
 
-    left, right = dealt(own, "l", lefts, "r", others), dealt(whole, "r", others, "l", lefts)
+    left, right = dealt(own, "l", lefts, "r", others), dealt(listed, "r", others, "l", lefts)
     best = left.groupBy("l", "r").cogroup(right.groupBy("l", "r")).applyInArrow(
         _scored(k, above), "movie_id long, other_id long, cos_sim double")
     return best if k is None else top_k_per_key(best, "movie_id", "other_id", k)

@@ -188,22 +188,30 @@ def publish_check(tables: dict[str, DataFrame], published: dict[str, DataFrame])
     return out
 
 
-def _store_parts(spark: SparkSession, store: str) -> list[str]:
-    return (read_marker(spark, f"{store}/_PARTS") or "").split()
+def _stored(spark: SparkSession, store: str, without: list[str] | None = None) -> list[str]:
+    """The store's entries, ``part/table`` each, except those of some tables."""
+    entries = (read_marker(spark, f"{store}/_PARTS") or "").split()
+    return [e for e in entries if e.split("/")[1] not in (without or [])]
+
+
+def set_stored(spark: SparkSession, store: str, part: str, names: list[str], replace: bool = True) -> None:
+    """Make a written part's tables visible, instead of or beside the store's present ones."""
+    kept = _stored(spark, store, names if replace else None)
+    write_marker(spark, f"{store}/_PARTS", " ".join([*kept, *[f"{part}/{n}" for n in names]]))
 
 
 def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame]:
-    """The ten tables of a catalog store; an empty mapping when nothing is published.
+    """The tables of a catalog store; an empty mapping when nothing is published.
 
-    A store is a list of parts, each a folder with ten tables.  A change to the
-    store writes a part of its own and then names it in the list, so one that
-    fails on the way is never seen and can be repeated.
+    A store lists, for each table, the folders that hold its rows.  A change to
+    the store writes folders of its own and then names them in the list, so one
+    that fails on the way is never seen and can be repeated.
     """
     found: dict[str, DataFrame] = {}
-    for part in _store_parts(spark, store):
-        for name in CATALOG_TABLES:
-            rows = spark.read.parquet(f"{store}/{part}/{name}").drop("change")
-            found[name] = found[name].unionByName(rows) if name in found else rows
+    for entry in _stored(spark, store):
+        name = entry.split("/")[1]
+        rows = spark.read.parquet(f"{store}/{entry}").drop("change")
+        found[name] = found[name].unionByName(rows) if name in found else rows
     return found
 
 
@@ -224,7 +232,7 @@ def publish_catalog_tables(spark: SparkSession, tables: dict[str, DataFrame], st
     for name in PUBLISH_ORDER:
         tables[name].write.parquet(f"{store}/{attempt}/{name}")
         counts.append((name, spark.read.parquet(f"{store}/{attempt}/{name}").count(), "appended"))
-    write_marker(spark, f"{store}/_PARTS", " ".join([*_store_parts(spark, store), attempt]))
+    set_stored(spark, store, attempt, PUBLISH_ORDER, replace=False)
     return spark.createDataFrame(counts, "table string, rows bigint, status string")
 
 
@@ -257,7 +265,7 @@ def refresh_catalog_tables(spark: SparkSession, tables: dict[str, DataFrame], st
             F.count_if(F.col("change") == "inserted"), F.count_if(F.col("change") == "updated"), F.count(F.lit(1))).first()
         inserted, updated, rows = done
         counts.append((name, inserted, updated, old.count() - (rows - inserted), rows))
-    write_marker(spark, f"{store}/_PARTS", attempt)
+    set_stored(spark, store, attempt, PUBLISH_ORDER)
     return spark.createDataFrame(counts, "table string, inserted bigint, updated bigint, deleted bigint, rows bigint")
 
 
@@ -328,13 +336,13 @@ def read_credit_payloads(spark: SparkSession, path: str) -> DataFrame:
 def read_title_list(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, name, date) from a CSV title list with a header line (name, date).
 
-    Line numbers follow the file order (the header is line 1); values holding
-    line breaks are not supported in title lists.
+    Line numbers follow the file order (the header is line 1); a title with a
+    line break inside counts as one line.
     """
     from cinerank.operators.ordering import global_row_number
 
-    raw = (spark.read.option("header", True).option("escape", '"').schema("name string, date string")
-           .csv(path).withColumn("_file", F.input_file_name())
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .schema("name string, date string").csv(path).withColumn("_file", F.input_file_name())
            .withColumn("_seq", F.monotonically_increasing_id()))
     numbered = global_row_number(raw, ["_file", "_seq"], "line_no")
     return numbered.select((F.col("line_no") + 1).cast("long").alias("line_no"), "name", "date")

@@ -232,10 +232,10 @@ class Catalog:
         return sim.cosine_from(self._reused(self.catalog_movie(ids)), vectors, "movie_id", term)
 
     def nearest(self, k: int | None, sources: DataFrame | None = None, space: str = "exact",
-                above: float = 0.0) -> DataFrame:
-        """The ``k`` nearest movies of every catalog movie, or of the ``sources`` (movie_id) among them."""
+                above: float = 0.0, among: DataFrame | None = None) -> DataFrame:
+        """The ``k`` nearest movies (of those ``among``) of every catalog movie, or of the ``sources`` (movie_id)."""
         vectors, term = self.vectors_for(space)
-        return nearest(vectors, k, sources, term, above)
+        return nearest(vectors, k, sources, term, above, among=among)
 
     @cached_property
     def neighbour_lists(self) -> DataFrame:
@@ -252,3 +252,14 @@ class Catalog:
     def catalog_movie(self, df: DataFrame, col: str = "movie_id") -> DataFrame:
         """Rows of ``df`` whose ``col`` is a catalog movie."""
         return df.join(self.movie_ids.withColumnRenamed("movie_id", col), col, "left_semi")
+
+
+def normalized_catalog(spark: SparkSession, tables: dict[str, DataFrame],
+                       stop_word_list: tuple[str, ...] | None = None) -> Catalog:
+    """A catalog that starts from the ten normalized tables (and lists, if given), not from payloads."""
+    c = Catalog(spark, tables=tables, stop_word_list=stop_word_list)
+    rows = [tables[kind].select("movie_id", F.lit(kind).alias("credit"), "position", "person_id", F.col(role).alias("role"))
+            for kind, role in (("cast", "character"), ("crew", "job"))]
+    c.use(movies=tables["movie"], movie_ids=tables["movie"].select(F.col("id").alias("movie_id")),
+          credits=(rows[0].unionByName(rows[1]), tables["person"]), keywords=(tables["keyword"], tables["keyword_movie"]))
+    return c

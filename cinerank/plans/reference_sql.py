@@ -685,8 +685,54 @@ CATALOG_ETL_SQL = "WITH " + _ALL_TABLES_CTE + _TABLE_COUNTS
 PUBLISH_CATALOG_SQL = ("WITH " + _ALL_TABLES_CTE + ",\ncounts AS (" + _TABLE_COUNTS + ")\n"
                        "SELECT \"table\", rows, 'appended' AS status FROM counts")
 
+ALSO_WATCHED_SQL = "WITH " + CATALOG_CTE + """,
+seen AS (SELECT DISTINCT user_id, movie_id FROM watched WHERE movie_id IN (SELECT id FROM movie)),
+sizes AS (SELECT movie_id, count(*) AS n FROM seen GROUP BY movie_id),
+shared AS (
+  SELECT a.movie_id, b.movie_id AS other_id, count(*)::BIGINT AS shared_users
+  FROM seen a JOIN seen b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2 HAVING count(*) > 1
+),
+scored AS (
+  SELECT s.*, s.shared_users / sqrt(x.n::DOUBLE * y.n) AS cos_sim
+  FROM shared s JOIN sizes x ON x.movie_id = s.movie_id JOIN sizes y ON y.movie_id = s.other_id
+)
+SELECT * FROM (
+  SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(cos_sim, 6) DESC, other_id)::INTEGER
+           AS rank, other_id, shared_users, cos_sim
+  FROM scored) WHERE rank <= 8"""
+
+_AUDIENCE_FIGURES = """count(*) FILTER (kind = 'watched')::BIGINT AS viewings,
+  count(DISTINCT user_id) FILTER (kind = 'watched')::BIGINT AS viewers,
+  count(*) FILTER (kind = 'rated')::BIGINT AS ratings, avg(rating) AS mean_rating"""
+AUDIENCE_REPORT_SQL = f"WITH genre_bridge AS ({NORMALIZE_GENRES_SQL}), " + CATALOG_CTE + f""",
+list_rows AS (
+  SELECT 'watched' AS kind, user_id, movie_id, date_trunc('month', datetime_added)::DATE AS month, NULL AS rating
+  FROM watched WHERE movie_id IN (SELECT id FROM movie)
+  UNION ALL
+  SELECT 'rated', user_id, movie_id, date_trunc('month', datetime_added)::DATE, rating
+  FROM ratings WHERE movie_id IN (SELECT id FROM movie)
+)
+SELECT CASE WHEN grouping(month) = 1 THEN 'genre' ELSE 'genre_month' END AS level, month, genre_id,
+  any_value(genre_name) AS genre_name, {_AUDIENCE_FIGURES}
+FROM list_rows JOIN genre_bridge USING (movie_id) GROUP BY GROUPING SETS ((genre_id, month), (genre_id))
+UNION ALL
+SELECT CASE WHEN grouping(month) = 1 THEN 'all' ELSE 'month' END, month, NULL, NULL, {_AUDIENCE_FIGURES}
+FROM list_rows GROUP BY GROUPING SETS ((month), ())"""
+
+STREAM_TRENDING_MOVIES_SQL = "WITH " + CATALOG_CTE + """,
+added AS (
+  SELECT changed_at::DATE AS day, movie_id, count(DISTINCT user_id)::BIGINT AS users FROM list_changes
+  WHERE action = 'add' AND list_name IN ('watched', 'watchlist') AND movie_id IN (SELECT id FROM movie) GROUP BY 1, 2
+)
+SELECT * FROM (
+  SELECT day, row_number() OVER (PARTITION BY day ORDER BY users DESC, movie_id)::INTEGER AS rank, movie_id, users
+  FROM added) WHERE rank <= 20"""
+
 # Query name to reference SQL.
 ORACLES = {
+    "also_watched": ALSO_WATCHED_SQL,
+    "audience_report": AUDIENCE_REPORT_SQL,
+    "stream_trending_movies": STREAM_TRENDING_MOVIES_SQL,
     "movie_card_pages_by_ids": MOVIE_CARD_PAGES_BY_IDS_SQL,
     "language_stats": LANGUAGE_STATS_SQL,
     "top_languages": TOP_LANGUAGES_SQL,

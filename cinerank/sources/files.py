@@ -34,6 +34,27 @@ def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.json(path)
 
 
+def parse_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """(line, record, state) of a JSON-lines folder; no line is lost and none fails the read.
+
+    ``state`` is loaded, empty (the line is ``{}``) or broken (cut off, followed by
+    something else, no object, or with values that do not fit the schema).
+    """
+    # Inside an outer object, text after the record's last brace is noticed as well.
+    outer = T.StructType([T.StructField("record", schema), T.StructField("end", T.IntegerType()),
+                          T.StructField("unread", T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"record":'), F.col("line"), F.lit(',"end":1}')), outer,
+                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unread"})
+    whole = F.col("p.record").isNotNull() & F.col("p.end").isNotNull() & F.col("p.unread").isNull()
+    state = F.when(is_empty_object(F.col("line")), "empty").when(whole, "loaded").otherwise("broken")
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+    return lines.select("line", parsed.alias("p")).select("line", "p.record", state.alias("state"))
+
+
+def is_empty_object(line: Column) -> Column:
+    return line.rlike(r"^\s*\{\s*\}\s*$")
+
+
 def sink_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write JSON lines; ``mode`` is overwrite or errorifexists."""
     df.write.mode(mode).json(path)
