@@ -190,7 +190,9 @@ def publish_check(tables: dict[str, DataFrame], published: dict[str, DataFrame])
 
 def _stored(spark: SparkSession, store: str, without: list[str] | None = None) -> list[str]:
     """The store's entries, ``part/table`` each, except those of some tables."""
-    entries = (read_marker(spark, f"{store}/_PARTS") or "").split()
+    words = (read_marker(spark, f"{store}/_PARTS") or "").split()
+    # Older stores name only the part, which then holds all ten tables.
+    entries = [e for w in words for e in ([w] if "/" in w else [f"{w}/{n}" for n in CATALOG_TABLES])]
     return [e for e in entries if e.split("/")[1] not in (without or [])]
 
 

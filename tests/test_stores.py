@@ -9,7 +9,7 @@ from cinerank.plans import store_jobs
 from cinerank.plans.catalog_jobs import CATALOG_TABLES, read_store, read_title_list, refresh_catalog_tables
 from cinerank.plans.context import Catalog
 from cinerank.schemas import LIST_NAMES, LIST_SCHEMAS, MOVIE_DETAILS, MOVIE_KEYWORDS, VIEWERS
-from cinerank.session import read_marker
+from cinerank.session import read_marker, write_marker
 from cinerank.sources.files import parse_json_lines, scan_json_lines, sink_csv, sink_json_lines
 from cinerank.streaming.trending import run_trending
 
@@ -60,6 +60,13 @@ def _tables(spark):
                for n, c in credits.items()}}
 
 
+def test_stores_that_name_whole_parts_can_be_read(spark, scratch):
+    for name, df in _tables(spark).items():
+        df.coalesce(1).write.parquet(f"{scratch}/part/{name}")
+    write_marker(spark, f"{scratch}/_PARTS", "part")
+    assert set(read_store(spark, scratch)) == set(CATALOG_TABLES)
+
+
 def test_delete_from_store(spark, scratch):
     tables = _tables(spark)
     refresh_catalog_tables(spark, tables, scratch)
