@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.text import search_key
 from cinerank.operators.ordering import global_row_number, keyed_row_number, page_of
+from cinerank.operators.substrings import SubstringIndex, containing, substring_index
 from cinerank.schemas import LIST_NAMES
 
 PAGE_SIZE = 10
-# Title search indexes titles by substrings of this many characters.
-TITLE_GRAM = 3
 
 _GENRE_ARRAY = "array<struct<genre:struct<id:bigint,name:string>>>"
 _COMPANY_ARRAY = "array<struct<company:struct<id:bigint,name:string>>>"
@@ -74,48 +73,23 @@ def cards_for(cards: DataFrame, requests: DataFrame, id_col: str = "movie_id") -
     return cards.join(wanted, "id", "left_semi")
 
 
-def _grams(text: F.Column, q: int) -> F.Column:
-    count = F.length(text) - q + 1
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count),
-                                         lambda i: F.substring(text, i, q))) \
-        .otherwise(F.array().cast("array<string>"))
+def title_index(movies: DataFrame) -> SubstringIndex:
+    """The movies' lower-cased, edge-stripped titles, filed for :func:`search_by_title`."""
+    return substring_index(movies.select("id", search_key("title").alias("title")), "id", "title")
 
 
-def search_by_title(requests: DataFrame, movies: DataFrame, page_size: int = PAGE_SIZE,
-                    text_col: str = "name", id_col: str = "line_no", gram: int = TITLE_GRAM) -> DataFrame:
+def search_by_title(requests: DataFrame, titles: SubstringIndex, page_size: int = PAGE_SIZE,
+                    text_col: str = "name", id_col: str = "line_no") -> DataFrame:
     """(line_no, rank, movie_id): the first page of catalog movies whose normalized
     title contains the normalized text literally, smallest ids first.
 
-    Titles are indexed by their substrings of ``gram`` characters (shorter texts
-    use shorter substrings).  Each distinct text is joined on its rarest
-    substring, which every matching title must contain, and candidates are
-    then checked with a literal ``instr``.  No text is compared to every title.
+    Each distinct text is searched once; a blank one has no rows.
     """
-    texts = (requests.select(id_col, search_key(F.col(text_col)).alias("text"))
-             .filter(F.col("text").isNotNull()))
-    distinct = texts.select("text").distinct().withColumn(
-        "q", F.least(F.length("text"), F.lit(gram)).cast("int"))
-    titles = movies.select(F.col("id").alias("movie_id"), search_key(F.col("title")).alias("tkey")) \
-        .filter(F.col("tkey").isNotNull())
-    index = (titles.select("movie_id", "tkey", F.explode(F.array(*[
-        F.struct(F.lit(q).alias("q"), F.array_distinct(_grams(F.col("tkey"), q)).alias("g"))
-        for q in range(1, gram + 1)])).alias("s"))
-        .select("movie_id", "tkey", F.col("s.q").alias("q"), F.explode("s.g").alias("gram")))
-    gram_df = index.groupBy("q", "gram").agg(F.count(F.lit(1)).alias("df"))
-    request_grams = distinct.select("text", "q", F.explode(F.array_distinct(
-        _grams(F.col("text"), F.col("q")))).alias("gram"))
-    rarest = (request_grams.join(gram_df, ["q", "gram"], "left")
-              .groupBy("text", "q")
-              .agg(F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), F.col("gram"))).alias("r"))
-              .select("text", "q", F.col("r.gram").alias("gram"), F.col("r.df").alias("df")))
-    matches = (rarest.filter(F.col("df") > 0)
-               .join(index, ["q", "gram"], "inner")
-               .filter(F.instr(F.col("tkey"), F.col("text")) > 0)
-               .select("text", "movie_id"))
-    w = Window.partitionBy("text").orderBy("movie_id")
-    page = (matches.withColumn("rank", F.row_number().over(w).cast("int"))
-            .filter(F.col("rank") <= page_size))
-    return texts.join(page, "text", "inner").select(id_col, "rank", "movie_id")
+    texts = requests.select(id_col, search_key(text_col).alias("_text")).filter("_text IS NOT NULL")
+    matches = containing(texts, titles, "_text").withColumnRenamed("id", "movie_id")
+    w = Window.partitionBy("_text").orderBy("movie_id")
+    page = matches.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= page_size)
+    return texts.join(page, "_text").select(id_col, "rank", "movie_id")
 
 
 def user_list_pages(lists: dict[str, DataFrame], movie_ids: DataFrame,

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import hashlib
 import json
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import text as tx
+from cinerank.operators.history import written_once
 from cinerank.plans.context import Catalog
 from cinerank.session import new_run_dir, read_marker, write_marker
 
@@ -144,19 +145,12 @@ def use_saved_model(spark: SparkSession, c: Catalog, model: str, store: str) ->
 
     The version is a fingerprint of the parameters and the payload tables, so a
     saved model is found by one scan, without building documents.  If there is
-    none, the model is fitted and saved first; ``_DONE`` names the finished attempt.
+    none, the model is fitted and saved first.
     """
     payloads = [c[name] for name in ("movie_details", "movie_credits", "movie_keywords")]
     prints = [df.agg(tx.catalog_fingerprint(df).alias("v")).first()["v"] for df in payloads]
     params = model_params(model, c.words, " ".join(prints))
     version = hashlib.sha1(json.dumps(params, sort_keys=True, ensure_ascii=False).encode()).hexdigest()[:16]
-    base = f"{store}/{model}/{version}"
-    attempt = read_marker(spark, f"{base}/_DONE")
     names = [f"{model}_idf", f"{model}_vectors"]
-    if attempt is None:
-        attempt = uuid.uuid4().hex[:12]
-        for name in names:
-            getattr(c, name).write.parquet(f"{base}/{attempt}/{name}")
-        write_marker(spark, f"{base}/_DONE", attempt)
-    c.use(**{name: spark.read.parquet(f"{base}/{attempt}/{name}") for name in names})
+    c.use(**written_once(spark, f"{store}/{model}/{version}", {name: partial(getattr, c, name) for name in names}))
     return version

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.text import stop_words
 from cinerank.operators import popularity as pop
 from cinerank.operators.catalog import filter_quality
-from cinerank.operators.views import search_by_title
+from cinerank.operators.views import search_by_title, title_index
 from cinerank.plans import search_jobs
 from cinerank.plans.context import Catalog
 from tests.conftest import data_root
@@ -21,7 +21,7 @@ from tests.conftest import data_root
 def test_title_search_is_literal(spark):
     movies = spark.createDataFrame([(1, "A_B"), (2, "axb"), (3, " 100% Kino ")], "id long, title string")
     requests = spark.createDataFrame([(1, "a_b"), (2, "  "), (3, "100%"), (4, "k")], "line_no long, name string")
-    got = sorted(tuple(r) for r in search_by_title(requests, movies).collect())
+    got = sorted(tuple(r) for r in search_by_title(requests, title_index(movies)).collect())
     assert got == [(1, 1, 1), (3, 1, 3), (4, 1, 3)]
 
 
@@ -289,3 +289,49 @@ def test_payloads_with_most_elements_are_fetched(spark):
     got = {r["requested_id"]: r for r in lookup_payloads(ids, keywords, credits).collect()}
     assert [k["name"] for k in got[1]["keywords"]] == ["b", "c"] and got[1]["cast"][0]["id"] == 9
     assert got[2]["keywords"] is None and got[3]["cast"] is None and len(got) == 3
+
+
+def test_containing_matches_plain_python(spark, monkeypatch):
+    import random
+
+    from cinerank.operators import substrings
+
+    monkeypatch.setattr(substrings, "PART", 7)  # so that common letters are filed in parts
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("aab%_ я") for _ in range(rng.randrange(12))) for _ in range(200)] + [None, "a" * 5000]
+    sought = ["".join(rng.choice("aab%_ я") for _ in range(rng.randrange(6))) for _ in range(80)] + [None, "zz", "a" * 300]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    keys = spark.createDataFrame([(s,) for s in sought], "search_key string")
+    got = sorted(map(tuple, substrings.containing(keys, substrings.substring_index(rows, "id", "text")).collect()))
+    assert got == sorted((s, i) for s in set(sought) if s for i, t in enumerate(texts) if t and s in t)
+
+
+def test_saved_title_index_is_read_again(spark, scratch):
+    root = os.path.join(data_root(), "sf0.001")
+    first, second = Catalog(spark, root), Catalog(spark, root)
+    search_jobs.use_saved_titles(spark, first, scratch)
+    search_jobs.use_saved_titles(spark, second, scratch)
+    assert "clean" in first.__dict__ and "clean" not in second.__dict__
+    requests = spark.createDataFrame([(1, "а")], "line_no long, name string")
+    found = search_by_title(requests, second.title_index, 10_000).count()
+    assert found == sum("а" in (r["title"] or "").lower() for r in second.movies.collect()) > 0
+
+
+def test_search_is_evaluated_on_quoted_overviews(spark, scratch):
+    root = os.path.join(data_root(), "sf0.01")
+    got = {r["search_key"]: (r["expected"], r["found"], r["best_rank"])
+           for r in search_jobs.evaluate_search(spark, root, f"{scratch}/run").collect()}
+    c = Catalog(spark, root)
+    overviews = {r["id"]: r["overview"].lower() for r in c.movies.collect()}
+    keys = [r["search_key"] for r in search_jobs.search_keys(c["search_requests"]).collect()]
+    ranking = _brute_search(c, keys, len(overviews))
+    want = {}
+    for key in keys:
+        quoted = {i for i, text in overviews.items() if key in text}
+        ranks = [n for n, (movie, _) in enumerate(ranking[key], 1) if movie in quoted]
+        if quoted:
+            want[key] = (len(quoted), len(ranks), min(ranks, default=None))
+    assert got == want and any(found for _, found, _ in got.values())
+    means = spark.read.parquet(f"{scratch}/run/means").first()
+    assert math.isclose(means["mean_reciprocal_rank"], sum(1 / r for _, _, r in want.values() if r) / len(want))
+    assert math.isclose(means["first_page_share"], sum(r is not None and r <= 10 for _, _, r in want.values()) / len(want))
