@@ -57,23 +57,48 @@ def rarities(frequencies: np.ndarray, documents: int) -> np.ndarray:
     return np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
 
 
+def weighed(pairs: np.ndarray, counts: np.ndarray, lengths: np.ndarray, rarity: np.ndarray,
+            average: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct terms, weightiest first, their BM25 weights, and how many terms each text has."""
+    owners, terms = np.divmod(pairs, TERMS)
+    weights = rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / average)[owners])
+    order = np.lexsort((-weights, owners))
+    return terms[order].astype(np.int32), weights[order].astype(np.float32), np.bincount(owners, minlength=len(lengths))
+
+
 class Neighbours:
-    """A BM25 inverted index of one shard's documents, asked by document."""
-
-    def __init__(self, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray,
-                 frequencies: np.ndarray, documents: int, average: float):
-        held = np.bincount(terms, minlength=TERMS)
-        shared = held[terms] > 1  # a term of one document leads to no other
-        owners, terms, counts = owners[shared], terms[shared], counts[shared]
-        weights = rarities(frequencies, documents).astype(np.float32)[terms] * counts.astype(np.float32) * np.float32(K1 + 1)
-        weights /= counts + (K1 * (1 - B + B * lengths / average)).astype(np.float32)[owners]
-        self.size = len(lengths)
-        by_weight = np.lexsort((-weights, owners))
-        self.query_terms = terms[by_weight]
-        self.query_starts = np.searchsorted(owners[by_weight], np.arange(self.size + 1))
-        by_term = np.argsort(terms, kind="stable")
-        self.owners, self.weights = owners[by_term], weights[by_term]
-        self.starts = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=TERMS))))
+    """A BM25 inverted index of one shard's documents, asked by document.
+
+    ``parts`` holds the :func:`weighed` terms of consecutive documents.  Each
+    part is filed and let go by itself, so nothing as large as the index is
+    held beside it; the list is empty afterwards.
+    """
+
+    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+        held = np.zeros(TERMS, dtype=np.int64)
+        for terms, _, _ in parts:
+            held += np.bincount(terms, minlength=TERMS)
+        held[held == 1] = 0  # a term of one document leads to no other
+        self.starts = np.concatenate(([0], np.cumsum(held)))
+        self.query_terms, self.owners = (np.empty(self.starts[-1], dtype=np.int32) for _ in range(2))
+        self.weights = np.empty(self.starts[-1], dtype=np.float32)
+        sizes, free, done, self.size = [np.zeros(1, dtype=np.int64)], self.starts[:-1].copy(), 0, 0
+        parts.reverse()
+        while parts:
+            terms, weights, own = parts.pop()
+            owners = np.repeat(np.arange(len(own)), own)
+            shared = held[terms] > 0
+            terms, weights, owners = terms[shared], weights[shared], owners[shared]
+            self.query_terms[done:done + len(terms)] = terms
+            sizes.append(np.bincount(owners, minlength=len(own)))
+            by_term = np.argsort(terms, kind="stable")
+            found = np.bincount(terms, minlength=TERMS)
+            places = np.arange(len(terms)) + np.repeat(free - np.cumsum(found) + found, found)
+            self.owners[places], self.weights[places] = owners[by_term] + self.size, weights[by_term]
+            free += found
+            done += len(terms)
+            self.size += len(own)
+        self.query_starts = np.cumsum(np.concatenate(sizes))
 
     def of(self, document: int, unused: np.ndarray) -> Iterator[int]:
         """Unused documents that share terms with the document, best score first.
@@ -133,31 +158,21 @@ def fill(sizes: np.ndarray, neighbours: Neighbours, window: int) -> Iterator[tup
         sequence += 1
 
 
-def _joined(parts: list[np.ndarray]) -> np.ndarray:
-    """The parts as one array; the list is emptied, so that its memory is free again."""
-    whole = np.concatenate(parts)
-    parts.clear()
-    return whole
-
-
 def _packed(tokenizer: str, end_id: int, window: int, statistics):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies, documents, words, _ = statistics.value
         end = np.array([end_id], dtype="<u4").tobytes()
-        ids, texts, owners, terms, counts, lengths, shard = [], [], [], [], [], [], 0
+        rarity, average = rarities(frequencies, documents), max(1.0, words / max(1, documents))
+        ids, texts, terms, shard = [], [], [], 0
         for batch in chunks(batches):
             shard = batch.column("shard")[0].as_py()
-            own = _terms(batch.column("text"))
-            owners.append((own[0] // TERMS + len(ids)).astype(np.int32))
-            terms.append((own[0] % TERMS).astype(np.int32))
-            counts.append(own[1])
-            lengths.append(own[2])
+            terms.append(weighed(*_terms(batch.column("text")), rarity, average))
             ids += batch.column("doc_id").to_pylist()
             texts += [encode(tokenizer, t.as_py()) + end for t in batch.column("text")]
         if not ids:
             return
         sizes = np.array([len(t) // 4 for t in texts], dtype=np.int64)
-        index = Neighbours(*map(_joined, (owners, terms, counts, lengths)), frequencies, documents, max(1.0, words / documents))
+        index = Neighbours(terms)
         rows = []
         for document, start, length, sequence, offset in fill(sizes, index, window):
             rows.append((ids[document], start, length, int(sizes[document]), (shard << 32) + sequence, offset,

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cinerank.llm.packing import TERMS, Neighbours, corpus_statistics, pack_documents, rarities
+from cinerank.llm.packing import TERMS, Neighbours, corpus_statistics, pack_documents, rarities, weighed
 from cinerank.llm.related import deal_by_content
 from cinerank.llm.token_counts import count_tokens
 from cinerank.llm.token_files import BLOCK, pack, read_token_files, unpack, write_token_files
@@ -150,9 +150,34 @@ def test_neighbours_by_further_terms_follow_those_by_the_weightiest():
     held = [range(40), range(35, 40), range(10)]
     pairs = np.array([d * TERMS + t for d, terms in enumerate(held) for t in terms])
     counts = np.array([40 - p % TERMS for p in pairs])
-    index = Neighbours(pairs // TERMS, pairs % TERMS, counts, np.array([820, 15, 355]), np.bincount(pairs % TERMS, minlength=TERMS), 100, 400.0)
+    rarity = rarities(np.bincount(pairs % TERMS, minlength=TERMS), 100)
+    index = Neighbours([weighed(pairs, counts, np.array([820, 15, 355]), rarity, 400.0)])
     assert list(index.of(0, np.array([False, True, True]))) == [2, 1]
 
 
+def test_index_of_parts_files_every_shared_term():
+    """Random made-up documents, filed in parts, against BM25 sums over all terms in plain Python."""
+    rnd = np.random.default_rng(5)
+    documents = [np.unique(rnd.integers(0, 40, rnd.integers(0, 12)), return_counts=True) for _ in range(60)]
+    lengths = np.array([int(c.sum()) for _, c in documents])
+    rarity, parts, expected = rnd.random(TERMS) + 0.1, [], {}
+    for start in range(0, 60, 7):
+        own = documents[start:start + 7]
+        pairs = np.concatenate([i * TERMS + t for i, (t, _) in enumerate(own)]).astype(np.int64)
+        parts.append(weighed(pairs, np.concatenate([c for _, c in own]), lengths[start:start + 7], rarity, 6.0))
+    for d, (terms, counts) in enumerate(documents):
+        for t, n in zip(terms.tolist(), counts.tolist()):
+            expected.setdefault(t, {})[d] = rarity[t] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * lengths[d] / 6.0))
+    index = Neighbours(parts)
+    for t in range(40):
+        span = slice(index.starts[t], index.starts[t + 1])
+        want = expected.get(t, {}) if len(expected.get(t, {})) > 1 else {}
+        assert dict(zip(index.owners[span].tolist(), index.weights[span].tolist())) == pytest.approx(want, rel=1e-5)
+    for d, (terms, _) in enumerate(documents):
+        asked = index.query_terms[index.query_starts[d]:index.query_starts[d + 1]].tolist()
+        shared = [t for t in terms.tolist() if len(expected[t]) > 1]
+        assert asked == sorted(shared, key=lambda t: -expected[t][d])
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_path("x").startswith(os.environ["TOKENIZER_DIR"])
