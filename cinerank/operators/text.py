@@ -67,7 +67,11 @@ def idf_weights(counts: DataFrame, n_docs: DataFrame, term_col: str = "term",
 
     ``n_docs`` is a one-row frame ``(n_docs)``; it enters as a scalar subquery.
     """
-    df = counts.groupBy(term_col).agg(F.count(F.lit(1)).alias("df"))
+    return idf_of(counts.groupBy(term_col).agg(F.count(F.lit(1)).alias("df")), n_docs, term_col, min_doc_freq)
+
+
+def idf_of(df: DataFrame, n_docs: DataFrame, term_col: str = "term", min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """As :func:`idf_weights`, from document frequencies (term, df)."""
     n = n_docs.select("n_docs").scalar().cast("double")
     return (df.select(term_col, F.col("df").cast("long").alias("df"),
                     F.when(F.col("df") >= min_doc_freq,
@@ -115,6 +119,24 @@ def fit_idf(docs: DataFrame, n: int = 1, hashed: bool = False, words=None,
     return idf_weights(term_counts(terms), document_count(docs), "term", min_doc_freq)
 
 
+def refreshed_idf(idf: DataFrame, before: DataFrame, after: DataFrame, n: int = 1, words=None,
+                  min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """The idf table of the documents ``after``, from the one fitted on the documents ``before``.
+
+    Only documents that are new, gone or changed are tokenized: their terms are
+    added to the saved document frequencies or taken off them.  The result
+    equals a full fit; terms that no document holds any more are dropped.
+    """
+    def counted(docs: DataFrame, others: DataFrame, sign: int) -> DataFrame:
+        changed = docs.select("movie_id", "text").exceptAll(others.select("movie_id", "text"))
+        terms = term_arrays(changed, n, words).select(F.explode(F.array_distinct("terms")).alias("term"))
+        return terms.groupBy("term").agg((F.count(F.lit(1)) * sign).alias("df"))
+
+    parts = idf.select("term", "df").unionByName(counted(after, before, 1)).unionByName(counted(before, after, -1))
+    frequencies = parts.groupBy("term").agg(F.sum("df").alias("df")).filter("df > 0")
+    return idf_of(frequencies, document_count(after), "term", min_doc_freq)
+
+
 def corpus_vectors(docs: DataFrame, n: int = 1, hashed: bool = False, words=None,
                    min_doc_freq: int = MIN_DOC_FREQ) -> tuple[DataFrame, DataFrame]:
     """(idf table, unit postings) of a corpus, sharing one term-count plan."""

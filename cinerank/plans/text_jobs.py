@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,23 +111,36 @@ def model_path(store: str, params: dict) -> str:
     return f"{store}/{params['model']}/{key}"
 
 
+def _saved_idf(spark: SparkSession, store: str, params: dict, fit: Callable[[], DataFrame]) -> DataFrame:
+    """The idf table saved with these parameters; the first call fits and saves it, parameters beside it."""
+    path = model_path(store, params)
+    idf = written_once(spark, path, {"idf": fit})["idf"]
+    if read_marker(spark, f"{path}/params.json") is None:
+        write_marker(spark, f"{path}/params.json", json.dumps(params, ensure_ascii=False))
+    return idf
+
+
 def load_or_fit(spark: SparkSession, c: Catalog, model: str, store: str) -> tuple[DataFrame, dict]:
     """A model's idf table: loaded when saved with the same parameters, else fitted and saved."""
     n, doc_name = MODELS[model]
     docs = getattr(c, doc_name)
     params = model_params(model, c.words, documents_version(docs))
-    path = model_path(store, params)
-    saved = read_marker(spark, f"{path}/params.json")
-    if saved is not None:
-        try:
-            if json.loads(saved) == params:
-                return spark.read.parquet(f"{path}/idf"), params
-        except Exception:
-            pass
-    idf = tx.fit_idf(docs, n, words=c.words, min_doc_freq=params["min_doc_freq"])
-    idf.write.mode("overwrite").parquet(f"{path}/idf")
-    write_marker(spark, f"{path}/params.json", json.dumps(params, ensure_ascii=False))
-    return spark.read.parquet(f"{path}/idf"), params
+    return _saved_idf(spark, store, params, lambda: tx.fit_idf(
+        docs, n, words=c.words, min_doc_freq=params["min_doc_freq"])), params
+
+
+def refresh_text_model(spark: SparkSession, before: Catalog, after: Catalog, model: str, store: str) -> DataFrame:
+    """The model's idf table for the catalog ``after``, made from the one saved for ``before``.
+
+    Only the documents that differ are counted, and the table equals a full
+    fit.  It is saved like any other, so :func:`load_or_fit` finds it.
+    """
+    n, doc_name = MODELS[model]
+    idf, _ = load_or_fit(spark, before, model, store)
+    old, new = getattr(before, doc_name), getattr(after, doc_name)
+    params = model_params(model, before.words, documents_version(new))
+    return _saved_idf(spark, store, params, lambda: tx.refreshed_idf(
+        idf, old, new, n, before.words, params["min_doc_freq"]))
 
 
 def fit_text_models(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -130,3 +130,34 @@ def test_salted_hot_terms_give_the_same_cosines(spark):
     assert part == {k: v for k, v in plain.items() if k[0] in (1, 5)} or all(
         math.isclose(part[k], plain[k], rel_tol=1e-12) for k in part)
     assert set(part) == {k for k in plain if k[0] in (1, 5)}
+
+
+def test_refreshed_idf_equals_a_full_fit(spark):
+    """Documents that are new, gone, changed, null and repeated words; terms that rise above the threshold or vanish."""
+    from cinerank.operators import text as tx
+
+    schema = "movie_id long, text string"
+    before = spark.createDataFrame([(1, "a b b c"), (2, "a b"), (3, "a gone"), (4, None), (5, "b c d")], schema)
+    after = spark.createDataFrame([(1, "a b b c"), (2, "a d d"), (4, "c a"), (5, None), (6, "d new")], schema)
+    for n in (1, 2):
+        saved = tx.fit_idf(before, n, words=(), min_doc_freq=2)
+        got = tx.refreshed_idf(saved, before, after, n, (), 2)
+        want = tx.fit_idf(after, n, words=(), min_doc_freq=2)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
+        assert got.schema["df"].dataType == want.schema["df"].dataType
+        emptied = tx.refreshed_idf(saved, before, before.limit(0), n, (), 2)
+        assert emptied.collect() == []
+
+
+def test_refreshed_model_is_found_by_a_later_load(spark, sf_small, scratch):
+    from cinerank.plans import text_jobs
+    from cinerank.plans.context import Catalog
+
+    tables = {name: Catalog(spark, sf_small)[name] for name in ("movie_details", "movie_credits", "movie_keywords")}
+    before = Catalog(spark, tables=tables | {"movie_details": tables["movie_details"].filter("id % 5 != 0")})
+    after = Catalog(spark, tables=tables)
+    refreshed = text_jobs.refresh_text_model(spark, before, after, "content", f"{scratch}/models")
+    loaded, _ = text_jobs.load_or_fit(spark, after, "content", f"{scratch}/models")
+    assert loaded.inputFiles() == refreshed.inputFiles() != []
+    fitted, _ = text_jobs.load_or_fit(spark, after, "content", f"{scratch}/fitted")
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, fitted.collect()))
