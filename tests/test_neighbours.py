@@ -56,3 +56,21 @@ def test_short_lists_recommend_the_same_as_all_cosines(spark, vectors, depth):
     none = seeds.filter(F.lit(False))
     want = recommend_for_users(seeds, none, cosine_within(vectors), top_per_seed=4)
     assert _rows(got, "user_id", "movie_id", "seed_id") == _rows(want, "user_id", "movie_id", "seed_id")
+
+
+def test_unlike_seeds_need_no_deep_lists(spark):
+    # Seed 0's neighbours are all close and seed 1's all far, so the end of seed 0's list hides those of seed 1.
+    edges = [(0, 100 + i, 0.9 - i * 1e-4, i + 1) for i in range(60)] + [(1, 300 + i, 0.2 - i * 1e-4, i + 1) for i in range(60)]
+    edges = spark.createDataFrame(edges, "movie_id long, other_id long, cos_sim double, rank int")
+    asked = []
+
+    def neighbours(sources, k):
+        asked.append(k)
+        found = edges.join(sources.drop("user_id").distinct(), "movie_id")
+        return found.filter(f"rank <= {k}") if k else found.filter("cos_sim > above").drop("above")
+
+    seeds = spark.createDataFrame([(7, 0), (7, 1)], "user_id long, movie_id long")
+    got = best_per_seed(seeds, neighbours, top_per_seed=4, depth=20)
+    want = [(7, first + i, seed) for seed, first in ((0, 100), (1, 300)) for i in range(4)]
+    assert _rows(got, "user_id", "movie_id", "seed_id") == want
+    assert asked == [20, None]
