@@ -85,8 +85,7 @@ class Monotone:
         count, bits = int(self.head[0]), int(self.head[1])
         found = np.full(len(wanted), -1, dtype=np.int64)
         high = wanted >> _U(bits)
-        last = int(self.upper.size) * 64 - count - 1
-        inside = np.flatnonzero(high < _U(max(0, last)))
+        inside = np.flatnonzero(high < _U(self.upper.size * 64 - count))  # as many high parts as 0 bits
         high, low = high[inside].astype(np.int64), wanted[inside] & _U((1 << bits) - 1)
         first, end = self._start(high), self._start(high + 1)
         some = first < end

@@ -14,6 +14,13 @@ from cinerank.llm.language_model import STRENGTHS, score, train
 from cinerank.llm.monotone import Monotone
 
 
+def test_monotone_finds_the_last_value_of_a_full_word():
+    for count in range(1, 70):
+        for most in range(count, count + 140):
+            ordered = np.array([*range(count - 1), most], dtype=np.uint64)
+            assert Monotone.of(ordered).find(ordered).tolist() == list(range(count))
+
+
 @given(st.sets(st.integers(0, 2**64 - 1) | st.integers(0, 500) | st.integers(2**40, 2**40 + 900), min_size=1, max_size=600))
 @settings(max_examples=200, deadline=None)
 def test_monotone_finds_every_value_and_no_other(values):
