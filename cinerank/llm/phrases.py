@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ LONGEST = 4  # words; a phrase's last two bits hold their number less one
 SHARDS = 2  # more would start long phrases earlier, but rewrite the counts more often
 FILTER_BITS = 25
 MERGED_CHUNKS = 16
+SPELLED_FIRST = 8  # one in so many texts is searched first; few phrases that occur 30 times are in none of these
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[[*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]] = True
 _BLANKS = np.zeros(256, dtype=bool)
@@ -50,6 +51,18 @@ class Words:
         last = self.hashes[places + words - 1]
         return mixed(phrases * np.uint64(0x9E3779B97F4A7C15) + last) & ~np.uint64(3) | np.uint64(words - 1)
 
+    def texts(self, places: np.ndarray, words: int) -> pa.Array:
+        """The phrases of ``words`` words at some places, in lower case and with one space between words."""
+        at = (places[:, None] + np.arange(words)).ravel()
+        sizes = self.ends[at] - self.starts[at] + 1  # with a space after each word
+        after = np.cumsum(sizes)
+        letters = np.arange(sizes.sum()) + np.repeat(self.starts[at] - after + sizes, sizes)
+        letters = self.data[np.minimum(letters, len(self.data) - 1)]
+        letters[after - 1] = ord(" ")
+        offsets = np.concatenate(([0], after[words - 1::words])).astype(np.int32)
+        found = pa.StringArray.from_buffers(len(places), pa.py_buffer(offsets), pa.py_buffer(letters))
+        return pc.ascii_rtrim(pc.ascii_lower(found), " ")
+
 
 def _in(reached: np.ndarray, phrases: np.ndarray) -> np.ndarray:
     bits = phrases >> np.uint64(64 - FILTER_BITS)
@@ -100,38 +113,39 @@ def _counted(reached, before):
     return run
 
 
-def _spelled(frequent):
-    """The text of each frequent phrase, once per few chunks, and each language's number of words."""
+def _spelled(wanted):
+    """The text of each wanted phrase, once per few chunks, and each language's number of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, known = _bits(frequent.value), np.zeros(0, dtype=np.uint64)
+        marks, known = _bits(wanted.value), np.zeros(0, dtype=np.uint64)
         for number, batch in enumerate(chunks(batches)):
             if number % MERGED_CHUNKS == 0:
                 known = np.zeros(0, dtype=np.uint64)
-            words, languages = Words(batch), batch.column("lang").to_pylist()
-            total = Counter()
-            for language, n in zip(languages, np.bincount(words.owners, minlength=len(languages)).tolist(), strict=True):
-                total[language] += n
-            rows = [(None, language, None, n) for language, n in total.items()]
+            words, languages = Words(batch), batch.column("lang")
+            total = pa.table({"lang": languages, "n": np.bincount(words.owners, minlength=len(languages))}).group_by(
+                "lang").aggregate([("n", "sum")]).combine_chunks()
+            yield _spellings(None, total["lang"].combine_chunks(), None, total["n_sum"].to_numpy())
             places, phrases = np.arange(len(words.hashes)), words.hashes
             for length in range(1, LONGEST + 1):
                 if length > 1:
                     on = words.followed[places + length - 2]
                     places, phrases = places[on], words.longer(places[on], phrases[on], length)
-                held = _in(marks, phrases)
-                places, phrases = places[held], phrases[held]
-                fresh, first = np.unique(phrases, return_index=True)
+                held = np.flatnonzero(_in(marks, phrases))  # a longer phrase may be wanted where its beginning is not
+                fresh, first = np.unique(phrases[held], return_index=True)
                 new = ~np.isin(fresh, known)
                 known = np.concatenate((known, fresh[new]))
-                for phrase, at in zip(fresh[new].view(np.int64).tolist(), places[first[new]].tolist(), strict=True):
-                    text = words.data[words.starts[at]:words.ends[at + length - 1]].tobytes().lower()
-                    rows.append((phrase, languages[words.owners[at]], b" ".join(text.split()).decode(errors="replace"), length))
-            columns = zip(*rows, strict=True)
-            types = (pa.int64(), pa.string(), pa.string(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             names=["phrase", "lang", "text", "words"])
+                at = places[held[first[new]]]
+                yield _spellings(fresh[new].view(np.int64), languages.take(pa.array(words.owners[at])),
+                                 words.texts(at, length), np.full(len(at), length))
     return run
 
 
+def _spellings(phrases: np.ndarray | None, languages: pa.Array, texts: pa.Array | None, words: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(len(words), pa.int64()) if phrases is None else pa.array(phrases), languages.cast(pa.string()),
+         pa.nulls(len(words), pa.string()) if texts is None else texts, pa.array(words, pa.int64())],
+        names=["phrase", "lang", "text", "words"])
+
+
 def _filter_of(phrases: DataFrame) -> bytes:
     """A bit for each phrase's hash, in a compressed vector of fixed size; Spark gathers the bits of each 64-bit part."""
     bit = F.shiftrightunsigned("phrase", 64 - FILTER_BITS)
@@ -175,6 +189,25 @@ def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
     return state.where(F.col("count") >= least).select("phrase", "count")
 
 
+def spellings(texts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(phrase, lang, text, n, length) of the frequent phrases, and each language's words ``n`` where ``phrase`` is null.
+
+    A part of the texts holds nearly all phrases that occur often.  The other
+    texts are searched only for those that are missing there, so that a phrase
+    is not written out and moved again from everywhere it occurs.
+    """
+    first = F.pmod(F.xxhash64("text"), F.lit(SPELLED_FIRST)) == 0
+
+    def found(part: Column, wanted: DataFrame) -> DataFrame:
+        marks = texts.sparkSession.sparkContext.broadcast(_filter_of(wanted))
+        return written(texts.where(part).mapInArrow(_spelled(marks), SPELLED).groupBy("phrase", "lang", "text").agg(
+            F.sum("words").alias("n"), F.max("words").cast("int").alias("length")), "phrase-spellings")
+
+    some = found(first, frequent)
+    others = found(~first, frequent.join(some, "phrase", "left_anti"))
+    return some.unionByName(others)
+
+
 def _part(first: int | Column, words: int | Column) -> Column:
     """Some words of a phrase, as text."""
     return F.array_join(F.slice(F.split("text", " "), first, words), " ")
@@ -198,12 +231,10 @@ def collocations(documents: DataFrame, least: int = 30, top: int = 2000, covered
     texts = written(documents.select(lang.alias("lang"), F.col("text").cast("string").alias("text"), shard.alias("shard"))
                     .withColumn("lang_hash", F.xxhash64("lang")), "phrase-texts", "shard")
     frequent = frequent_phrases(texts, least)
-    marks = texts.sparkSession.sparkContext.broadcast(_filter_of(frequent))
-    spelled = written(texts.mapInArrow(_spelled(marks), SPELLED).groupBy("phrase", "lang", "text").agg(
-        F.sum("words").alias("n"), F.max("words").cast("int").alias("length")), "phrase-spellings")
-    totals = spelled.where("phrase IS NULL").select("lang", "n")
-    counted = written(frequent.join(spelled.where("phrase IS NOT NULL").drop("n"), "phrase").select(
-        "lang", "text", F.col("count").alias("a"), "length"), "phrases")
+    spelled = spellings(texts, frequent)
+    totals = spelled.where("phrase IS NULL").groupBy("lang").agg(F.sum("n").alias("n"))
+    found = spelled.where("phrase IS NOT NULL").select("phrase", "lang", "text", "length").distinct()
+    counted = written(frequent.join(found, "phrase").select("lang", "text", F.col("count").alias("a"), "length"), "phrases")
 
     candidates, cut = counted.where("length > 1"), F.col("cut")
     cuts = candidates.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("length") - 1))).select(

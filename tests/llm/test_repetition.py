@@ -112,3 +112,12 @@ def test_phrases_match_a_plain_count(spark):
 
 def test_phrases_of_an_empty_table(spark):
     assert phrases.collocations(_table(spark, [], lang=[])).collect() == []
+
+
+def test_each_phrase_is_spelled_from_one_part_of_the_texts(spark):
+    # Made-up texts: all words are in many texts, and each phrase of two words is in one text only.
+    texts = [f"red. w{i % 20}. {i}" for i in range(800)] + [f"red W{i} \t" * 30 for i in range(20)]
+    table = _table(spark, texts).selectExpr("text", "'en' AS lang", "1L AS lang_hash", "int(doc_id % 2) AS shard")
+    frequent = phrases.frequent_phrases(table, 30)
+    found = phrases.spellings(table, frequent).where("phrase IS NOT NULL").join(frequent, "phrase").collect()
+    assert sorted(r.text for r in found) == sorted(["red", *(f"w{i}" for i in range(20)), *(f"red w{i}" for i in range(20))])
