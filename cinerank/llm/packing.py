@@ -158,6 +158,12 @@ def fill(sizes: np.ndarray, neighbours: Neighbours, window: int) -> Iterator[tup
         sequence += 1
 
 
+def compact(ids: bytes) -> np.ndarray:
+    """Little-endian 32-bit ids, in two bytes each if all of them fit, as a task holds those of its whole shard."""
+    found = np.frombuffer(ids, dtype="<u4")
+    return found.astype("<u2") if found.max(initial=0) < 1 << 16 else found
+
+
 def _packed(tokenizer: str, end_id: int, window: int, statistics):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies, documents, words, _ = statistics.value
@@ -168,15 +174,15 @@ def _packed(tokenizer: str, end_id: int, window: int, statistics):
             shard = batch.column("shard")[0].as_py()
             terms.append(weighed(*_terms(batch.column("text")), rarity, average))
             ids += batch.column("doc_id").to_pylist()
-            texts += [encode(tokenizer, t.as_py()) + end for t in batch.column("text")]
+            texts += [compact(encode(tokenizer, t.as_py()) + end) for t in batch.column("text")]
         if not ids:
             return
-        sizes = np.array([len(t) // 4 for t in texts], dtype=np.int64)
+        sizes = np.array([len(t) for t in texts], dtype=np.int64)
         index = Neighbours(terms)
         rows = []
         for document, start, length, sequence, offset in fill(sizes, index, window):
             rows.append((ids[document], start, length, int(sizes[document]), (shard << 32) + sequence, offset,
-                         texts[document][4 * start:4 * (start + length)]))
+                         texts[document][start:start + length].astype("<u4").tobytes()))
             if len(rows) == 4096:
                 yield _pieces(rows)
                 rows = []

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cinerank.llm.packing import TERMS, Neighbours, corpus_statistics, pack_documents, rarities, weighed
+from cinerank.llm.packing import TERMS, Neighbours, compact, corpus_statistics, pack_documents, rarities, weighed
 from cinerank.llm.related import deal_by_content
 from cinerank.llm.token_counts import count_tokens
 from cinerank.llm.token_files import BLOCK, pack, read_token_files, unpack, write_token_files
@@ -179,5 +179,11 @@ def test_index_of_parts_files_every_shared_term():
         assert asked == sorted(shared, key=lambda t: -expected[t][d])
 
 
+def test_ids_are_held_in_two_bytes_where_they_fit():
+    for ids, size in (([], 2), ([1, 65_535], 2), ([1, 65_536], 4)):
+        held = compact(np.array(ids, dtype="<u4").tobytes())
+        assert (held.tolist(), held.itemsize) == (ids, size)
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_path("x").startswith(os.environ["TOKENIZER_DIR"])
