@@ -74,3 +74,12 @@ def test_unlike_seeds_need_no_deep_lists(spark):
     want = [(7, first + i, seed) for seed, first in ((0, 100), (1, 300)) for i in range(4)]
     assert _rows(got, "user_id", "movie_id", "seed_id") == want
     assert asked == [20, None]
+
+
+def test_vectors_are_not_copied_for_every_block(vectors, capsys):
+    found = nearest(vectors, None, block=40)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan
+    assert "Exchange" not in plan
+    assert _rows(found, "movie_id", "other_id") == _rows(cosine_within(vectors), "movie_id", "other_id")
