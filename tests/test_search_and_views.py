@@ -306,6 +306,27 @@ def test_containing_matches_plain_python(spark, monkeypatch):
     assert got == sorted((s, i) for s in set(sought) if s for i, t in enumerate(texts) if t and s in t)
 
 
+def test_quotes_are_found_without_shuffling_candidates(spark, monkeypatch, capsys):
+    import random
+
+    from cinerank.operators import substrings
+
+    monkeypatch.setattr(substrings, "PART", 16)
+    monkeypatch.setattr(substrings, "PLACES", 50)
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(["и", "кино", "киноленты", "film", "ж€", "😀", "100%"], k=rng.randrange(1, 30))) for _ in range(300)]
+    sought = [t[a:a + rng.randrange(1, 40)] for t in texts for a in [rng.randrange(len(t))]] + ["киноленты film нет"]
+    keys = spark.createDataFrame([(s,) for s in sought], "search_key string")
+    index = substrings.substring_index(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id", "text")
+    want = {(s, i) for s in set(sought) for i, t in enumerate(texts) if s in t}
+    found = substrings.containing(keys, index)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    some = set(map(tuple, substrings.containing(keys, index, first=2).collect()))
+    assert some <= want and {(s, i) for s in set(sought) for i in sorted(j for t, j in want if t == s)[:2]} <= some
+
+
 def test_saved_title_index_is_read_again(spark, scratch):
     root = os.path.join(data_root(), "sf0.001")
     first, second = Catalog(spark, root), Catalog(spark, root)
