@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators.neighbours import nearest
+from cinerank.operators.blocks import every_two, filed
+from cinerank.operators.neighbours import _scored, nearest, packed
 from cinerank.operators.recommend import best_per_seed, recommend_for_users
 from cinerank.operators.similarity import cosine_within, top_k_per_key
 
@@ -36,6 +37,14 @@ def test_lists_equal_those_from_all_cosines(vectors, block):
                 == _rows(top_k_per_key(edges, "movie_id", "other_id", k), "movie_id", "rank", "other_id"))
 
 
+def test_a_task_returns_no_more_for_more_blocks(vectors):
+    documents = packed(vectors)
+    pairs = every_two(filed(documents, 5).coalesce(1), filed(documents.withColumn("above", F.lit(0.0)), 1))
+    best = pairs.mapInArrow(_scored(3, False), "movie_id long, other_id long, cos_sim double")
+    assert (_rows(best, "movie_id", "other_id")
+            == _rows(top_k_per_key(cosine_within(vectors), "movie_id", "other_id", 3), "movie_id", "other_id"))
+
+
 def test_pairs_above_a_limit_from_some_sources(spark, vectors):
     sources = spark.createDataFrame([(1,), (1,), (5,), (900,), (12345,)], "movie_id long")
     above = cosine_within(vectors).filter("cos_sim > 0.5").join(sources.distinct(), "movie_id")
